@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelcast.operators.panel import INDICATORS
-from panelcast.plans.session import broadcast_if_small
+from panelcast.plans.session import broadcast_if_small, fit_per_key
 
 # Symbols per block of the pairwise correlation job. A task correlates two
 # blocks, so its memory is bounded by 2 * PEER_BLOCK series of one calendar.
@@ -53,7 +53,7 @@ def pairwise_complete_corr(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _peer_block(pdf: pd.DataFrame) -> pd.DataFrame:
     if pdf.empty:
-        return pd.DataFrame(columns=PEER_SCHEMA.fieldNames())
+        return None
     region = pdf["region_code"].iloc[0]
     lo, hi = int(pdf["__lo"].iloc[0]), int(pdf["__hi"].iloc[0])
     wide = pdf.pivot_table(index="month", columns="symbol", values="ret", aggfunc="first")
@@ -100,7 +100,8 @@ def peer_return_correlation(returns: DataFrame, entities: DataFrame,
               .withColumn("__lo", F.least("__block", "__j"))
               .withColumn("__hi", F.greatest("__block", "__j"))
               .drop("__j", "__nb"))
-    return paired.groupBy("region_code", "__lo", "__hi").applyInPandas(_peer_block, PEER_SCHEMA)
+    block_keys = ["region_code", "__lo", "__hi"]
+    return fit_per_key(paired, block_keys, _peer_block, PEER_SCHEMA)
 
 
 def regional_indicator_correlation(panel: DataFrame, columns: list[str] | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.operators import audits, correlation, ingest, panel, profile, ratios, returns
+from panelcast.operators import audits, correlation, ingest, panel, profile, ratios, requests, returns
 from panelcast.sources.tables import Tables
 
 
@@ -259,3 +259,37 @@ def approx_distinct_symbols_by_day(spark: SparkSession, base_dir: str) -> DataFr
 def approx_indicator_medians(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cross-region median per indicator and month."""
     return audits.approx_indicator_medians(curated_indicators(Tables(spark, base_dir)))
+
+
+# -- requests ---------------------------------------------------------------------------
+
+def validated_requests(t: Tables) -> DataFrame:
+    return requests.validate_requests(t.forecast_requests, t.entities)
+
+
+def built_calendar(t: Tables) -> DataFrame:
+    ends = requests.history_ends(built_frame(t), built_ratio_frame(t))
+    return requests.forecast_calendar(validated_requests(t), ends)
+
+
+def forecast_request_validation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Validated and normalised forecast requests with status and horizon."""
+    return validated_requests(Tables(spark, base_dir))
+
+
+def forecast_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Future period ends each valid request must predict."""
+    return built_calendar(Tables(spark, base_dir))
+
+
+def forecast_input_frame(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Transformed history plus held-regressor future rows per price request."""
+    t = Tables(spark, base_dir)
+    history = requests.price_model_history(built_frame(t))
+    return requests.forecast_input_frame(validated_requests(t), history, built_calendar(t))
+
+
+def request_ratio_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Chosen and compared entities' ratio series per ratio request."""
+    t = Tables(spark, base_dir)
+    return requests.request_ratio_comparison(validated_requests(t), curated_ratios(t))

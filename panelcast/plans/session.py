@@ -5,6 +5,9 @@ from __future__ import annotations
 import os
 import uuid
 
+import numpy as np
+import pandas as pd
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,3 +76,44 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise a reused intermediate reliably (to the shared checkpoint
     folder), so a lost executor re-reads it instead of recomputing lineage."""
     return df.checkpoint(eager=True)
+
+
+def fit_per_key(df: DataFrame, keys: list[str], fn, schema, partitions: int | None = None) -> DataFrame:
+    """Run ``fn`` (pandas DataFrame of one key -> pandas DataFrame) on every
+    key's rows, one Python task per partition.
+
+    The rows are hash-partitioned by key into a fixed number of partitions
+    (at least the cluster's default parallelism). That count is explicit, so
+    adaptive execution keeps it instead of merging the small but CPU-heavy
+    shuffle output into a few tasks. Rows are sorted by key inside each
+    partition and streamed, so a task holds one key's rows at a time.
+    """
+    spark = df.sparkSession
+    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                          spark.sparkContext.defaultParallelism)
+    data = df.repartition(n, F.xxhash64(*keys)).sortWithinPartitions(*keys)
+    names = schema.fieldNames()
+
+    def groups(pdf):
+        for _, g in pdf.groupby(keys, sort=False, dropna=False):
+            out = fn(g.reset_index(drop=True))
+            if out is not None and len(out):
+                yield out[names]
+
+    def run(batches):
+        pending = None
+        for batch in batches:
+            pdf = batch if pending is None else pd.concat([pending, batch], ignore_index=True)
+            if pdf.empty:
+                continue
+            last = pdf[keys].iloc[-1]
+            tail = np.ones(len(pdf), dtype=bool)
+            for k in keys:
+                col = pdf[k]
+                tail &= (col == last[k]).to_numpy() | (col.isna().to_numpy() & pd.isna(last[k]))
+            pending = pdf[tail]
+            yield from groups(pdf[~tail])
+        if pending is not None and len(pending):
+            yield from groups(pending)
+
+    return data.mapInPandas(run, schema)
