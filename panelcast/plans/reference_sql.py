@@ -36,10 +36,13 @@ def statement(name: str) -> str:
                     order.append(dep)
 
     visit(name)
-    body = _text(name)
+    body = "\n".join(line for line in _text(name).splitlines() if not line.startswith("--"))
     if not order:
         return body
     ctes = ",\n".join(f"{dep} AS (\n{_text(dep)}\n)" for dep in order)
+    stripped = body.lstrip()
+    if stripped[:5].upper() == "WITH ":
+        return f"WITH {ctes},\n{stripped[5:]}"
     return f"WITH {ctes}\n{body}"
 
 
