@@ -30,9 +30,13 @@ def col_of(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Characters removed from both ends of landed text cells.
+WHITESPACE = " \t\r\n\f"
+
+
 def trimmed(c: Column | str) -> Column:
     """Strip leading and trailing whitespace (spaces, tabs, line breaks)."""
-    return F.regexp_replace(col_of(c), r"^\s+|\s+$", "")
+    return F.trim(col_of(c), F.lit(WHITESPACE))
 
 
 def parse_date_text(c: Column | str, pattern: str = ISO_DATE_PATTERN) -> Column:
@@ -74,7 +78,7 @@ def is_missing(c: Column | str) -> Column:
 
 def file_name(c: Column | str) -> Column:
     """The part of a path after the last '/'."""
-    return F.regexp_extract(col_of(c), r"([^/]*)$", 1)
+    return F.substring_index(col_of(c), "/", -1)
 
 
 def price_file_symbol(c: Column | str) -> Column:

@@ -10,11 +10,15 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from panelcast.functions.transforms import apply_transform, choose_transform, population_skewness
 from panelcast.operators.panel import INDICATORS, MEASURES
+from panelcast.plans.session import fit_per_key
 
 HIST_BINS = 30
 KDE_POINTS = 200
@@ -126,37 +130,58 @@ def value_histograms(frame: DataFrame, columns: list[str] | None = None,
                     F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count")))
 
 
+KDE_SCHEMA = T.StructType([
+    T.StructField("symbol", T.StringType()), T.StructField("column_name", T.StringType()),
+    T.StructField("phase", T.StringType()), T.StructField("point", T.IntegerType()),
+    T.StructField("x", T.DoubleType()), T.StructField("density", T.DoubleType()),
+    T.StructField("count_scale", T.DoubleType()),
+])
+
+
+def gaussian_kde_grid(values: np.ndarray, points: int = KDE_POINTS, bins: int = HIST_BINS):
+    """Density on ``points`` grid points from min to max with Scott's
+    bandwidth; None when fewer than two values or no spread."""
+    v = np.asarray(values, dtype=np.float64)
+    n = len(v)
+    if n < 2:
+        return None
+    s = v.std(ddof=1)
+    if not s > 0:
+        return None
+    h = s * n ** -0.2
+    lo, hi = v.min(), v.max()
+    x = lo + np.arange(points) * (hi - lo) / (points - 1)
+    z = (x[:, None] - v[None, :]) / h
+    density = np.exp(-0.5 * z * z).sum(axis=1) / (n * h * math.sqrt(2.0 * math.pi))
+    return x, density, density * n * (hi - lo) / bins
+
+
 def kernel_density_curves(frame: DataFrame, columns: list[str] | None = None,
                           points: int = KDE_POINTS, bins: int = HIST_BINS) -> DataFrame:
     """Gaussian kernel density per (symbol, column_name, phase) on a grid of
     ``points`` from the least to the greatest value, bandwidth
     ``s * n^(-1/5)`` (Scott's rule), also scaled to histogram counts.
 
-    Each group's values (one per month, so bounded by the calendar) are
-    gathered into an array and every grid point sums the kernel over it with
-    a JVM higher-order function; no Python worker is involved.
+    Values are shuffled by group (one value per month, so a group is bounded
+    by the calendar) and each group's grid is evaluated as one vectorised
+    numpy kernel matrix inside a Python task.
     """
     columns = columns or MEASURES
     group = ["symbol", "column_name", "phase"]
-    vals = _phased_values(frame, columns)
-    stats = (vals.groupBy(*group)
-             .agg(F.count("value").alias("n"), F.stddev_samp("value").alias("s"),
-                  F.min("value").alias("lo"), F.max("value").alias("hi"),
-                  F.collect_list("value").alias("vs"))
-             .filter((F.col("n") >= 2) & (F.col("s") > 0))
-             .withColumn("h", F.col("s") * F.pow(F.col("n").cast("double"), -0.2)))
-    grid = stats.select(*group, "n", "h", "lo", "hi", "vs",
-                        F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
-    x = F.col("lo") + F.col("point") * (F.col("hi") - F.col("lo")) / (points - 1)
-    grid = grid.withColumn("x", x)
-    norm = 1.0 / math.sqrt(2.0 * math.pi)
-    kernel_sum = F.aggregate(
-        "vs", F.lit(0.0),
-        lambda acc, v: acc + F.exp(-0.5 * F.pow((F.col("x") - v) / F.col("h"), 2)))
-    density = kernel_sum * norm / (F.col("n") * F.col("h"))
-    return grid.select(*group, F.col("point").cast("int").alias("point"), "x",
-                       density.alias("density"),
-                       (density * F.col("n") * (F.col("hi") - F.col("lo")) / bins).alias("count_scale"))
+    vals = _phased_values(frame, columns).filter(F.col("value").isNotNull())
+
+    def curve(pdf: pd.DataFrame):
+        res = gaussian_kde_grid(pdf["value"].to_numpy(), points, bins)
+        if res is None:
+            return None
+        x, density, scaled = res
+        out = pd.DataFrame({"point": np.arange(points, dtype=np.int32), "x": x,
+                            "density": density, "count_scale": scaled})
+        for k in group:
+            out[k] = pdf[k].iloc[0]
+        return out
+
+    return fit_per_key(vals, group, curve, KDE_SCHEMA)
 
 
 def correlation_matrix(frame: DataFrame, columns: list[str] | None = None) -> DataFrame:

@@ -56,13 +56,20 @@ def ensure_checkpoint_root(spark: SparkSession, fallback: str) -> str:
     return fallback
 
 
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh folder below the shared checkpoint folder, unique per call."""
+def state_root(spark: SparkSession) -> str:
+    """Shared folder for job state: ``spark.checkpoint.dir`` when set,
+    otherwise a folder under the warehouse directory, which a cluster keeps
+    on shared storage."""
     root = checkpoint_root(spark)
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs that write "
-                           "intermediate tables need a shared folder")
-    return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+    if root:
+        return root
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    return os.path.join(warehouse, "panelcast_state")
+
+
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A fresh folder below the shared state folder, unique per call."""
+    return os.path.join(state_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:

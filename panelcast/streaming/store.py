@@ -1,0 +1,102 @@
+"""Keyed Parquet tables that are merged into instead of rebuilt.
+
+A store is a Parquet table under one folder, partitioned by a hash bucket of
+its key. Merging a batch rewrites only the buckets the batch touches: the
+current rows of those buckets are read, combined with the batch by the
+store's reduce rule and written back with dynamic partition overwrite.
+
+The reduce rules used here (latest row per key, distinct rows) are
+associative, commutative and idempotent, so merging batches in any order,
+or the same batch twice, leaves the table equal to one full rebuild. That is
+what makes a streaming ``foreachBatch`` that is retried after a failure
+exactly-once in effect.
+"""
+
+from __future__ import annotations
+
+import os
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+BUCKET = "__bucket"
+DEFAULT_BUCKETS = 32
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")) or (
+        fs.exists(jpath) and len(fs.listStatus(jpath)) > 0)
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    """Remove a staging folder this module created in the same call."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
+
+
+class KeyedStore:
+    """A bucketed Parquet table with a merge rule.
+
+    ``reduce`` maps a DataFrame of current and incoming rows (same columns)
+    to the rows to keep; ``bucket_keys`` choose the partition a row lives in
+    (a prefix of the key, so all rows of one key share a bucket).
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType,
+                 bucket_keys: list[str], reduce: Callable[[DataFrame], DataFrame],
+                 buckets: int = DEFAULT_BUCKETS):
+        self.spark = spark
+        self.path = path
+        self.schema = schema
+        self.bucket_keys = bucket_keys
+        self.reduce = reduce
+        self.buckets = buckets
+
+    def bucket_of(self) -> F.Column:
+        return F.pmod(F.xxhash64(*self.bucket_keys), F.lit(self.buckets)).cast("int")
+
+    def exists(self) -> bool:
+        return _exists(self.spark, self.path)
+
+    def read(self) -> DataFrame:
+        """The current rows (without the bucket column)."""
+        if not self.exists():
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self._stored_schema()).parquet(self.path).drop(BUCKET)
+
+    def _stored_schema(self) -> T.StructType:
+        return T.StructType([*self.schema.fields, T.StructField(BUCKET, T.IntegerType())])
+
+    def merge(self, batch: DataFrame) -> list[int]:
+        """Merge ``batch`` rows; returns the buckets that were rewritten."""
+        incoming = batch.select(*self.schema.fieldNames()).withColumn(BUCKET, self.bucket_of())
+        # The touched bucket ids: at most ``buckets`` small integers.
+        touched = sorted(r[0] for r in incoming.select(BUCKET).distinct().collect())
+        if not touched:
+            return []
+        combined = incoming
+        if self.exists():
+            current = (self.spark.read.schema(self._stored_schema()).parquet(self.path)
+                       .filter(F.col(BUCKET).isin(touched)))
+            combined = current.unionByName(incoming)
+        merged = self.reduce(combined.drop(BUCKET)).select(*self.schema.fieldNames())
+        merged = merged.withColumn(BUCKET, self.bucket_of())
+        # Stage first: a table cannot be overwritten while it is being read.
+        staging = f"{self.path}.__staging/{uuid.uuid4().hex}"
+        merged.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
+        (self.spark.read.parquet(staging).repartition(BUCKET).write
+         .mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BUCKET).parquet(self.path))
+        _delete(self.spark, staging)
+        return touched
+
+
+def store_path(root: str, name: str) -> str:
+    return os.path.join(root, name)
