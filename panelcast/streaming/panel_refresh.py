@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from panelcast.operators.panel import INDICATORS, indicator_panel
 from panelcast.streaming.store import _exists
@@ -21,8 +22,13 @@ def write_panel(panel: DataFrame, path: str) -> None:
     panel.repartition("region_code").write.mode("overwrite").partitionBy("region_code").parquet(path)
 
 
+PANEL_SCHEMA = T.StructType([T.StructField("region_code", T.StringType()),
+                             T.StructField("month", T.DateType()),
+                             *[T.StructField(c, T.DoubleType()) for c in INDICATORS]])
+
+
 def read_panel(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*PANEL_COLUMNS)
+    return spark.read.schema(PANEL_SCHEMA).parquet(path).select(*PANEL_COLUMNS)
 
 
 def refresh_panel(spark: SparkSession, path: str, indicators: DataFrame,
