@@ -19,36 +19,37 @@ from panelcast.sources.tables import Tables
 # -- curated tables -----------------------------------------------------------
 
 def curated_prices(t: Tables) -> DataFrame:
-    return ingest.price_history(t.quote_rows)
+    return t.derived("curated_prices", lambda: ingest.price_history(t.quote_rows))
 
 
 def curated_indicators(t: Tables) -> DataFrame:
-    return ingest.indicator_history(t.indicator_obs, t.indicator_series)
+    return t.derived("curated_indicators",
+                     lambda: ingest.indicator_history(t.indicator_obs, t.indicator_series))
 
 
 def curated_ratios(t: Tables) -> DataFrame:
-    return ingest.ratio_history(t.ratio_obs)
+    return t.derived("curated_ratios", lambda: ingest.ratio_history(t.ratio_obs))
 
 
 def built_panel(t: Tables) -> DataFrame:
-    return panel.indicator_panel(curated_indicators(t))
+    return t.derived("panel", lambda: panel.indicator_panel(curated_indicators(t)))
 
 
 def built_frame(t: Tables) -> DataFrame:
-    return panel.modelling_frame(curated_prices(t), built_panel(t), t.entities)
+    return t.derived("frame", lambda: panel.modelling_frame(curated_prices(t), built_panel(t), t.entities))
 
 
 def built_ratio_transform(t: Tables) -> DataFrame:
-    return ratios.ratio_skew_transform(curated_ratios(t), t.entities)
+    return t.derived("ratio_transform", lambda: ratios.ratio_skew_transform(curated_ratios(t), t.entities))
 
 
 def built_ratio_frame(t: Tables) -> DataFrame:
-    return ratios.ratio_feature_frame(built_ratio_transform(t),
-                                      ratios.quarterly_feature_means(built_frame(t)))
+    return t.derived("ratio_frame", lambda: ratios.ratio_feature_frame(
+        built_ratio_transform(t), ratios.quarterly_feature_means(built_frame(t))))
 
 
 def built_returns(t: Tables) -> DataFrame:
-    return returns.period_returns(curated_prices(t))
+    return t.derived("returns", lambda: returns.period_returns(curated_prices(t)))
 
 
 # -- ingest ---------------------------------------------------------------------

@@ -134,8 +134,17 @@ class Tables:
     def __init__(self, spark: SparkSession, base_dir: str):
         self.spark = spark
         self.base_dir = base_dir
+        self._memo: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return read_table(self.spark, self.base_dir, name)
+        return self.derived(name, lambda: read_table(self.spark, self.base_dir, name))
+
+    def derived(self, name: str, build) -> DataFrame:
+        """The DataFrame ``build()`` returns, built once per instance: every
+        branch of one query then shares one plan, so Spark reuses its
+        shuffles instead of recomputing them."""
+        if name not in self._memo:
+            self._memo[name] = build()
+        return self._memo[name]
