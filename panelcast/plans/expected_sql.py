@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several jobs return.
+"""SQL (DuckDB dialect) stating the expected result of several jobs.
 
 Each ``sql/<name>.sql`` file holds one SELECT. A first line
 ``-- uses: a, b`` names the other files it reads as tables; ``statement``
