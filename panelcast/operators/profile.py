@@ -120,14 +120,19 @@ def value_histograms(frame: DataFrame, columns: list[str] | None = None,
              .when(F.col("value") >= upper_edge, F.col("__b") + 1)
              .otherwise(F.col("__b")))
     vals = vals.withColumn("bin", F.least(F.greatest(fixed, F.lit(1)), F.lit(bins)))
-    counts = vals.groupBy(*group, "bin").agg(F.count(F.lit(1)).alias("count"))
-    edges = (vals.groupBy(*group).agg(F.first("lo").alias("lo"), F.first("w").alias("w"))
-             .select(*group, "lo", "w", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin")))
-    return (edges.join(counts, [*group, "bin"], "left")
-            .select(*group, "bin",
-                    (F.col("lo") + (F.col("bin") - 1) * F.col("w")).alias("lower"),
-                    (F.col("lo") + F.col("bin") * F.col("w")).alias("upper"),
-                    F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count")))
+    # Per group at most ``bins`` (bin, count) pairs are gathered, then spread
+    # over all bins; one lineage, no join back to the values.
+    counts = vals.groupBy(*group, "bin").agg(F.count(F.lit(1)).alias("count"),
+                                             F.first("lo").alias("lo"), F.first("w").alias("w"))
+    per_group = counts.groupBy(*group).agg(
+        F.first("lo").alias("lo"), F.first("w").alias("w"),
+        F.map_from_entries(F.collect_list(F.struct("bin", "count"))).alias("__c"))
+    spread = per_group.select(*group, "lo", "w", "__c",
+                              F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
+    return spread.select(*group, "bin",
+                         (F.col("lo") + (F.col("bin") - 1) * F.col("w")).alias("lower"),
+                         (F.col("lo") + F.col("bin") * F.col("w")).alias("upper"),
+                         F.coalesce(F.element_at("__c", F.col("bin")), F.lit(0)).cast("long").alias("count"))
 
 
 KDE_SCHEMA = T.StructType([
