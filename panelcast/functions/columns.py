@@ -7,6 +7,7 @@ into Python workers.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -140,6 +141,14 @@ def round_half_even(c: Column | str, places: int = 2) -> Column:
     return F.rint(col_of(c) * scale) / scale
 
 
+@F.pandas_udf("string")
+def _two_decimals(v: pd.Series) -> pd.Series:
+    return pd.Series([None if pd.isna(x) else f"{x:.2f}" for x in v], dtype=object)
+
+
 def two_decimals(c: Column | str) -> Column:
-    """Text with exactly two decimals, keeping a minus sign."""
-    return F.format_string("%.2f", col_of(c))
+    """Text with exactly two decimals, keeping a minus sign, rounded from the
+    exact binary value (Java's formatter rounds the shortest decimal text
+    half-up instead, which differs on values such as 2.675). Used on
+    aggregated rows only, so the Arrow-batched Python call is cheap."""
+    return _two_decimals(col_of(c))
