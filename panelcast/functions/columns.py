@@ -141,8 +141,7 @@ def round_half_even(c: Column | str, places: int = 2) -> Column:
     return F.rint(col_of(c) * scale) / scale
 
 
-@F.pandas_udf("string")
-def _two_decimals(v: pd.Series) -> pd.Series:
+def _format_two_decimals(v: pd.Series) -> pd.Series:
     return pd.Series([None if pd.isna(x) else f"{x:.2f}" for x in v], dtype=object)
 
 
@@ -151,4 +150,4 @@ def two_decimals(c: Column | str) -> Column:
     exact binary value (Java's formatter rounds the shortest decimal text
     half-up instead, which differs on values such as 2.675). Used on
     aggregated rows only, so the Arrow-batched Python call is cheap."""
-    return _two_decimals(col_of(c))
+    return F.pandas_udf(_format_two_decimals, "string")(col_of(c))
