@@ -1,5 +1,5 @@
 -- One row per landed download: lines, rows, copies and date range.
-SELECT kind, source_file, loaded_at, count(*) AS lines, sum(c) AS landed_rows, max(c) AS copies,
+SELECT kind, source_file, loaded_at, count(*) AS lines, sum(c)::BIGINT AS landed_rows, max(c) AS copies,
        min(d) AS first_date, max(d) AS last_date
 FROM (
   SELECT kind, source_file, loaded_at, line_key, count(*) AS c,

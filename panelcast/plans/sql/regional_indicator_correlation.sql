@@ -13,5 +13,5 @@ pairs AS (
   GROUP BY ALL
 )
 SELECT p.region_code, p.col_a, p.col_b, coalesce(s.n, 0) AS n,
-       CASE WHEN s.n >= 2 AND s.va > 0 AND s.vb > 0 THEN greatest(-1.0, least(1.0, s.c / sqrt(s.va * s.vb))) END AS corr
+       CASE WHEN s.n >= 2 AND s.va > 0 AND s.vb > 0 THEN greatest(-1.0::DOUBLE, least(1.0::DOUBLE, s.c / sqrt(s.va * s.vb))) END AS corr
 FROM pairs p LEFT JOIN stats s USING (region_code, col_a, col_b)
