@@ -81,7 +81,7 @@ def event_overlay(frame: DataFrame, events: DataFrame) -> DataFrame:
     ends inclusive, open-ended events run on). Uncovered rows appear once with
     NULL event. The event table is small and fixed, so the range join runs as
     a broadcast nested-loop join without shuffling the frame."""
-    ev = broadcast_if_small(events.select("event_id", "label", "start_date", "end_date"), 100_000)
+    ev = broadcast_if_small(events.select("event_id", "label", "start_date", "end_date"))
     cond = (F.col("start_date") <= F.col("month")) & (
         F.col("end_date").isNull() | (F.col("month") <= F.col("end_date")))
     return (frame.select("symbol", "month", TARGET).join(ev, cond, "left")

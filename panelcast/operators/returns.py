@@ -41,7 +41,7 @@ def return_risk_summary(returns: DataFrame) -> DataFrame:
 
 
 def _covering(df: DataFrame, events: DataFrame) -> DataFrame:
-    ev = broadcast_if_small(events.select("event_id", "label", "start_date", "end_date"), 100_000)
+    ev = broadcast_if_small(events.select("event_id", "label", "start_date", "end_date"))
     cond = (F.col("start_date") <= F.col("month")) & (
         F.col("end_date").isNull() | (F.col("month") <= F.col("end_date")))
     return df.join(ev, cond)

@@ -23,8 +23,8 @@ RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
 }
 
-# Dimension tables at or under this many rows are broadcast to every task.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Dimension tables estimated at or under this size are broadcast to every task.
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def build_session(master: str | None = None, app_name: str = "panelcast",
@@ -72,17 +72,18 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(state_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast only after checking the row count of a dimension
-    table; larger inputs fall back to a shuffled join chosen by Spark."""
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of a DataFrame's optimised plan (no job runs).
+    Scans are estimated from file sizes; estimates err on the large side."""
+    stats = df._jdf.queryExecution().optimizedPlan().stats()
+    return int(str(stats.sizeInBytes()))
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise a reused intermediate reliably (to the shared checkpoint
-    folder), so a lost executor re-reads it instead of recomputing lineage."""
-    return df.checkpoint(eager=True)
+def broadcast_if_small(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Hint a broadcast only when the side's estimated size is within
+    ``max_bytes``; larger inputs fall back to a shuffled join chosen by
+    Spark (and adaptive execution may still broadcast them at run time)."""
+    return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df
 
 
 def fit_per_key(df: DataFrame, keys: list[str], fn, schema, partitions: int | None = None) -> DataFrame:
