@@ -24,6 +24,14 @@ HIST_BINS = 30
 KDE_POINTS = 200
 
 
+def numeric_columns(frame: DataFrame, exclude: list[str] | None = None) -> list[str]:
+    """Names of the numeric columns of a frame (the measures a skew transform
+    applies to); other columns pass through untouched."""
+    skip = set(exclude or [])
+    return [f.name for f in frame.schema.fields
+            if isinstance(f.dataType, T.NumericType) and f.name not in skip]
+
+
 def unpivot(frame: DataFrame, keys: list[str], columns: list[str],
             name: str = "column_name", value: str = "value") -> DataFrame:
     return frame.unpivot(keys, columns, name, value)

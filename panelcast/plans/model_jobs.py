@@ -80,8 +80,13 @@ def ratio_feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # -- additive models ------------------------------------------------------------------
 
-def price_additive(t: Tables, n_years: int = DEFAULT_YEARS) -> DataFrame:
-    top = (price_importance(t).filter(F.col("rank") <= PRICE_ADDITIVE_FEATURES)
+def price_additive(t: Tables, n_years: int = DEFAULT_YEARS, most_important: bool = True,
+                   n_features: int = PRICE_ADDITIVE_FEATURES) -> DataFrame:
+    """Additive price forecasts on each symbol's ``n_features`` most (or,
+    with ``most_important=False``, least) important indicators."""
+    rank = F.col("rank")
+    keep = rank <= n_features if most_important else rank > len(INDICATORS) - n_features
+    top = (price_importance(t).filter(keep)
            .groupBy("symbol").agg(F.collect_list("feature").alias("selected")))
     rows = with_future(price_history(t), ["symbol"], INDICATORS, 12 * n_years, 1).join(top, "symbol")
     return additive.additive_forecast(rows, ["symbol"], INDICATORS, selected="selected")

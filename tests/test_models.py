@@ -1,6 +1,7 @@
 """Model jobs on seeded series with known structure."""
 
 import numpy as np
+from pyspark.sql import functions as F
 import pandas as pd
 
 from panelcast.models import additive, forest, sarimax
@@ -112,3 +113,17 @@ def test_additive_forecast_laws(spark):
     out = additive.additive_forecast(df, ["symbol"], ["x"]).toPandas()
     assert out.is_future.sum() == 12 and (~out.is_future).sum() == 48
     assert (out.yhat_lower <= out.yhat).all() and (out.yhat <= out.yhat_upper).all()
+
+
+def test_stored_models_predict_like_the_fit(spark):
+    rng = np.random.default_rng(12)
+    dates = month_ends(60)
+    rows = [("A", d, float(3 + 0.05 * i + np.sin(i / 2) + rng.normal(scale=0.1)), float(rng.normal()))
+            for i, d in enumerate(dates)]
+    df = spark.createDataFrame(rows, "symbol string, date date, y double, x double")
+    models = additive.additive_coefficients(df, ["symbol"], ["x"])
+    stored = additive.predict_with_models(models, df.select("symbol", "date", "x"), ["symbol"]).toPandas()
+    direct = additive.additive_forecast(df.withColumn("is_future", F.lit(False)), ["symbol"], ["x"]).toPandas()
+    m = stored.merge(direct, on=["symbol", "date"], suffixes=("_s", "_d"))
+    assert len(m) == 60
+    assert np.allclose(m.yhat_s, m.yhat_d) and np.allclose(m.yhat_upper_s, m.yhat_upper_d)
