@@ -36,7 +36,8 @@ DEFAULT_YEARS = 1
 def price_history(t: Tables) -> DataFrame:
     """Per symbol and month: transformed y (non-null) and carried-forward
     transformed indicators."""
-    return requests.price_model_history(jobs.built_frame(t)).filter(F.col("y").isNotNull())
+    return t.derived("price_history", lambda: requests.price_model_history(
+        jobs.built_frame(t)).filter(F.col("y").isNotNull()))
 
 
 def with_future(history: DataFrame, keys: list[str], regressors: list[str], horizon: int,
@@ -56,15 +57,15 @@ def with_future(history: DataFrame, keys: list[str], regressors: list[str], hori
 
 
 def ratio_history(t: Tables) -> DataFrame:
-    return jobs.built_ratio_frame(t).select("symbol", "metric", "date",
-                                            F.col("target").alias("y"), *INDICATORS)
+    return t.derived("ratio_history", lambda: jobs.built_ratio_frame(t).select(
+        "symbol", "metric", "date", F.col("target").alias("y"), *INDICATORS))
 
 
 # -- feature importance -------------------------------------------------------------
 
 def price_importance(t: Tables) -> DataFrame:
-    examples = transform_wide(jobs.built_frame(t), ["symbol"])
-    return forest.feature_importance(examples, ["symbol"], TARGET, INDICATORS)
+    return t.derived("price_importance", lambda: forest.feature_importance(
+        transform_wide(jobs.built_frame(t), ["symbol"]), ["symbol"], TARGET, INDICATORS))
 
 
 def feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -122,13 +123,14 @@ def additive_model_fit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def price_models(t: Tables, grid=None) -> DataFrame:
     series = price_history(t).withColumn("target", F.lit("price"))
-    return sarimax.order_search(series, ["symbol", "target"], PRICE_SARIMAX_REGRESSORS,
-                                PRICE_SEASON, grid)
+    return t.derived(f"price_models{grid}", lambda: sarimax.order_search(
+        series, ["symbol", "target"], PRICE_SARIMAX_REGRESSORS, PRICE_SEASON, grid))
 
 
 def ratio_models(t: Tables, grid=None) -> DataFrame:
     series = ratio_history(t).withColumnRenamed("metric", "target")
-    return sarimax.order_search(series, ["symbol", "target"], INDICATORS, RATIO_SEASON, grid)
+    return t.derived(f"ratio_models{grid}", lambda: sarimax.order_search(
+        series, ["symbol", "target"], INDICATORS, RATIO_SEASON, grid))
 
 
 SEARCH_COLUMNS = ["symbol", "target", "candidate_id", "p", "d", "q", "sp", "sd", "sq", "s",

@@ -23,6 +23,9 @@ RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
 }
 
+# Session setting for the number of tasks per-series fits are spread over;
+# raise it with the number of series so each task fits a bounded share.
+FIT_PARTITIONS_CONF = "spark.panelcast.fitPartitions"
 # Dimension tables estimated at or under this size are broadcast to every task.
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
@@ -91,14 +94,16 @@ def fit_per_key(df: DataFrame, keys: list[str], fn, schema, partitions: int | No
     key's rows, one Python task per partition.
 
     The rows are hash-partitioned by key into a fixed number of partitions
-    (at least the cluster's default parallelism). That count is explicit, so
+    (``partitions``, else the ``spark.panelcast.fitPartitions`` setting, else
+    at least the cluster's default parallelism). That count is explicit, so
     adaptive execution keeps it instead of merging the small but CPU-heavy
     shuffle output into a few tasks. Rows are sorted by key inside each
     partition and streamed, so a task holds one key's rows at a time.
     """
     spark = df.sparkSession
-    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")),
-                          spark.sparkContext.defaultParallelism)
+    configured = spark.conf.get(FIT_PARTITIONS_CONF, None)
+    n = partitions or (int(configured) if configured else max(
+        int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism))
     data = df.repartition(n, F.xxhash64(*keys)).sortWithinPartitions(*keys)
     names = schema.fieldNames()
 
