@@ -95,7 +95,7 @@ def fit_per_key(df: DataFrame, keys: list[str], fn, schema, partitions: int | No
 
     The rows are hash-partitioned by key into a fixed number of partitions
     (``partitions``, else the ``spark.panelcast.fitPartitions`` setting, else
-    at least the cluster's default parallelism). That count is explicit, so
+    at least four tasks per core, so uneven series still balance). That count is explicit, so
     adaptive execution keeps it instead of merging the small but CPU-heavy
     shuffle output into a few tasks. Rows are sorted by key inside each
     partition and streamed, so a task holds one key's rows at a time.
@@ -103,7 +103,7 @@ def fit_per_key(df: DataFrame, keys: list[str], fn, schema, partitions: int | No
     spark = df.sparkSession
     configured = spark.conf.get(FIT_PARTITIONS_CONF, None)
     n = partitions or (int(configured) if configured else max(
-        int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism))
+        int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism))
     data = df.repartition(n, F.xxhash64(*keys)).sortWithinPartitions(*keys)
     names = schema.fieldNames()
 
