@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelcast.functions.transforms import apply_transform, choose_transform, population_skewness
-from panelcast.operators.panel import INDICATORS, MEASURES
+from panelcast.operators.panel import MEASURES
 from panelcast.plans.session import fit_per_key
 
 HIST_BINS = 30
@@ -238,6 +238,3 @@ def transform_mix_summary(decisions: DataFrame) -> DataFrame:
                  F.min("skewness").alias("min_skewness"),
                  F.max("skewness").alias("max_skewness")))
 
-
-def feature_columns() -> list[str]:
-    return list(INDICATORS)

@@ -21,11 +21,10 @@ PERCENT_METRICS = ["roe", "cet1"]
 TARGET_METRIC = {"pe_ratio": "pe", "roe": "roe"}
 
 
-def ratio_label(mean, metric) -> F.Column:
+def ratio_label(mean: F.Column, metric: str) -> F.Column:
     """Mean with exactly two decimals, with '%' for percentage metrics."""
-    return F.concat(two_decimals(mean),
-                    F.when(F.col(metric).isin(PERCENT_METRICS) if isinstance(metric, str)
-                           else metric.isin(PERCENT_METRICS), F.lit("%")).otherwise(F.lit("")))
+    percent = F.when(F.col(metric).isin(PERCENT_METRICS), F.lit("%")).otherwise(F.lit(""))
+    return F.concat(two_decimals(mean), percent)
 
 
 def ratio_comparison(ratios: DataFrame) -> DataFrame:

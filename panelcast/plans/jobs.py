@@ -10,7 +10,6 @@ with the data.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from panelcast.operators import audits, correlation, ingest, panel, profile, ratios, requests, returns
 from panelcast.sources.tables import Tables

@@ -14,7 +14,6 @@ exactly-once in effect.
 
 from __future__ import annotations
 
-import os
 import uuid
 from collections.abc import Callable
 
@@ -97,6 +96,3 @@ class KeyedStore:
         _delete(self.spark, staging)
         return touched
 
-
-def store_path(root: str, name: str) -> str:
-    return os.path.join(root, name)

@@ -3,7 +3,6 @@
 import datetime as dt
 
 import numpy as np
-import pandas as pd
 
 from panelcast.operators.calendar import interpolate_monthly, quarterly_means
 from panelcast.operators.profile import value_histograms, kernel_density_curves, gaussian_kde_grid
