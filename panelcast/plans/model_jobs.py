@@ -18,6 +18,7 @@ from panelcast.operators.calendar import future_periods
 from panelcast.operators.panel import INDICATORS, TARGET
 from panelcast.operators.profile import transform_wide
 from panelcast.plans import jobs
+from panelcast.plans.session import materialize
 from panelcast.sources.tables import Tables
 
 # Regressors of the seasonal ARIMA price model.
@@ -145,14 +146,16 @@ def sarimax_order_search(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def price_sarimax(t: Tables, n_years: int = DEFAULT_YEARS, grid=None) -> DataFrame:
     rows = with_future(price_history(t), ["symbol"], PRICE_SARIMAX_REGRESSORS, 12 * n_years, 1)
-    models = price_models(t, grid).drop("target")
+    # The fitted model table is written once; the forecast reads the stored
+    # parameters, so nothing is refitted even when a task is retried.
+    models = materialize(price_models(t, grid).drop("target"), "price_sarimax_models")
     return sarimax.sarimax_forecast(rows, models, ["symbol"], PRICE_SARIMAX_REGRESSORS,
                                     PRICE_SARIMAX_START)
 
 
 def ratio_sarimax(t: Tables, n_years: int = DEFAULT_YEARS, grid=None) -> DataFrame:
     rows = with_future(ratio_history(t), ["symbol", "metric"], INDICATORS, 4 * n_years, 3)
-    models = ratio_models(t, grid).withColumnRenamed("target", "metric")
+    models = materialize(ratio_models(t, grid).withColumnRenamed("target", "metric"), "ratio_sarimax_models")
     return sarimax.sarimax_forecast(rows, models, ["symbol", "metric"], INDICATORS, RATIO_SARIMAX_START)
 
 

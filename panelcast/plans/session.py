@@ -130,3 +130,12 @@ def fit_per_key(df: DataFrame, keys: list[str], fn, schema, partitions: int | No
             yield from groups(pending)
 
     return data.mapInPandas(run, schema)
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder under the shared state folder and
+    read it back: later stages, and any task retried after an executor is
+    lost, read the written table instead of recomputing its lineage."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
