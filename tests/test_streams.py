@@ -86,3 +86,26 @@ def test_replayed_batch_changes_nothing(spark, sf0001):
     st.merge_ratio_batch(spark, root, rows)
     assert frame(st.curated_ratio_table(spark, root)).equals(once)
     assert once.equals(frame(ingest.ratio_history(rows)))
+
+
+def test_latest_price_and_activity_streams_match_brute_force(spark, sf0001):
+    from panelcast.plans import jobs
+    from panelcast.plans.session import ensure_checkpoint_root
+    ensure_checkpoint_root(spark, tempfile.mkdtemp(prefix="state-"))
+    latest = stream_jobs.latest_price_stream(spark, sf0001).toPandas().set_index("symbol").sort_index()
+    curated = jobs.price_history_ingest(spark, sf0001).toPandas()
+    expected = curated.loc[curated.groupby("symbol").month.idxmax()].set_index("symbol")[latest.columns]
+    assert latest.astype(str).equals(expected.sort_index().astype(str))
+    activity = stream_jobs.download_activity_stream(spark, sf0001).toPandas().set_index(["day", "kind"]).sort_index()
+    parts = []
+    for kind, table, line in (("price", "quote_rows", ["line_no"]), ("indicator", "indicator_obs", ["line_no"]),
+                              ("ratio", "ratio_obs", ["sheet_index", "row_no"])):
+        p = pd.read_parquet(os.path.join(sf0001, f"{table}.parquet"))
+        p["day"], p["kind"] = p.loaded_at.dt.date, kind
+        for (day, k), g in p.groupby(["day", "kind"]):
+            parts.append({"day": day, "kind": k,
+                          "downloads": len(g[["source_file", "loaded_at"]].drop_duplicates()),
+                          "rows": len(g),
+                          "distinct_rows": len(g[["source_file", "loaded_at", *line]].drop_duplicates())})
+    expected = pd.DataFrame(parts).set_index(["day", "kind"]).sort_index()
+    assert (activity[["downloads", "rows", "distinct_rows"]].to_numpy() == expected.to_numpy()).all()
