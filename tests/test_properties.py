@@ -46,3 +46,15 @@ def test_interpolation_keeps_known_points_and_ignores_partitioning(spark, values
         if r["month"] in known:
             assert r["value"] == known[r["month"]] and r["observed"]
     assert len(a) == len(values)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.floats(-1e6, 1e6), min_size=1, max_size=18))
+def test_histogram_counts_add_up(spark, values):
+    from panelcast.operators.profile import value_histograms
+    rows = [("S", MONTHS[i], v) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "symbol string, month date, adjusted_close double")
+    out = value_histograms(df, ["adjusted_close"]).toPandas()
+    for phase, g in out.groupby("phase"):
+        assert len(g) == 30 and g["count"].sum() == len(values)
+        assert (g.sort_values("bin")["lower"].diff().dropna() > 0).all()
