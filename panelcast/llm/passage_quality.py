@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -121,11 +121,16 @@ def fit(bags: list[np.ndarray], labels: np.ndarray, epochs: int = 40, batch: int
     return model
 
 
-def held_out(doc_id) -> F.Column:
+def held_out(doc_id: Column) -> Column:
     """A fifth of all documents, by id, never used for training."""
     return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
 
 
+def accepted(score: Column) -> Column:
+    """Whether a score is good enough to keep a document."""
+    return score >= 0.3
+
+
 def train(docs: DataFrame, labels: DataFrame, sample: int = 4000, id_column: str = "doc_id",
           text_column: str = "text", label_column: str = "quality") -> AttentionModel:
     """Fit on at most ``sample`` labelled documents that are not held out,
