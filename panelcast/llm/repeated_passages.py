@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql import Window
 
-from panelcast.llm.text_blocks import in_chunks, sliding, text_batches, window_hashes, words_of
+from panelcast.llm.text_blocks import in_chunks, mix, sliding, text_batches, window_hashes, words_of
 from panelcast.plans.session import materialize
 
 ANCHOR_WORDS = 8
@@ -109,56 +109,128 @@ def _candidate_rows(width: int, table):
     return run
 
 
-def _run_rows(width: int):
-    """Task that gives the hash and place of every run of ``width`` words."""
+# Rows that stand for ``n_runs`` consecutive runs of a candidate: ``key`` is
+# their content, ``runs`` their hashes. Where the same content is known to
+# stand earlier, first_* is that place; else they are null.
+_PLACE_SCHEMA = ("key long, doc_id long, start int, cut int, n_runs int, runs binary, "
+                 "first_doc long, first_start int, first_cut int")
+_PLACE_NAMES = [f.split()[0] for f in _PLACE_SCHEMA.split(", ")]
+# Candidate text in which a task finds equal content itself, before the shuffle.
+_LOCAL_BYTES = 16_000_000
+
+
+def _with_first(key, doc_id, start, cut, n_runs, runs) -> pa.RecordBatch:
+    """Place rows with the earliest equal row among these. At most one row per
+    key stays open, so content that is everywhere is not shuffled to one task
+    once per document."""
+    order = np.lexsort((start, doc_id, key))
+    key, doc_id, start, cut, n_runs = (c[order] for c in (key, doc_id, start, cut, n_runs))
+    new = np.concatenate([[True], key[1:] != key[:-1]])
+    lead = np.maximum.accumulate(np.where(new, np.arange(len(key)), 0))
+    known = (doc_id != doc_id[lead]) | (start != start[lead])
+    key = np.where(known, mix(key + np.arange(len(key), dtype=np.uint64)), key)
+    first = [pa.array(c[lead], t, mask=~known) for c, t in ((doc_id, pa.int64()), (start, pa.int32()), (cut, pa.int32()))]
+    packed = pa.nulls(len(key), pa.binary()) if runs is None else pa.array(
+        [None if k else runs[i] for i, k in zip(order.tolist(), known.tolist())], pa.binary())
+    return pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(doc_id), pa.array(start, pa.int32()), pa.array(cut, pa.int32()),
+                                       pa.array(n_runs, pa.int32()), packed, *first], _PLACE_NAMES)
+
+
+def _block_rows(width: int):
+    """Task that cuts candidates into blocks of neighbouring runs with one
+    anchor. Block edges depend on the words alone, so copies have equal blocks."""
     def run(batches):
-        for part in in_chunks(text_batches(batches, "doc_id", "start", "words")):
-            words = words_of([t for *_, t in part])
-            hashes = window_hashes(words.hash, width)
-            doc = words.doc[:len(hashes)]
-            whole = doc == words.doc[width - 1:][:len(hashes)]
-            cut = np.array([s for _, s, _ in part])[doc]
-            start = cut + np.arange(len(doc)) - words.first_word[doc]
-            ids = np.array([d for d, *_ in part], dtype=np.int64)[doc]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes[whole].view(np.int64)), pa.array(ids[whole]), pa.array(start[whole].astype(np.int32)),
-                 pa.array(cut[whole].astype(np.int32))], ["run", "doc_id", "start", "cut"])
+        for part in in_chunks(text_batches(batches, "doc_id", "start", "words"), limit=_LOCAL_BYTES):
+            found = [[] for _ in range(6)]
+            for chunk in in_chunks(part):
+                words = words_of([t for *_, t in chunk])
+                hashes = window_hashes(words.hash, width)
+                _, anchors, whole = _anchors(words, width)
+                doc = words.doc[:len(hashes)]
+                edge = np.concatenate([[True], (anchors[1:] != anchors[:-1]) | (doc[1:] != doc[:-1])])
+                at = np.arange(len(edge)) - np.maximum.accumulate(np.where(edge, np.arange(len(edge)), 0))
+                first, last = _runs(whole, edge | (at % (width - 1 or 1) == 0))
+                cut = np.array([s for _, s, _ in chunk])[doc[first]]
+                raw = hashes.tobytes()
+                for column, values in zip(found, (
+                        mix(hashes[first] ^ mix(hashes[last - 1] + (last - first).astype(np.uint64))),
+                        np.array([d for d, *_ in chunk], dtype=np.int64)[doc[first]],
+                        cut + first - words.first_word[doc[first]], cut, last - first,
+                        np.array([raw[8 * i:8 * j] for i, j in zip(first.tolist(), last.tolist())], dtype=object))):
+                    column.append(values)
+            yield _with_first(*map(np.concatenate, found))
     return run
 
 
+def _run_rows(batches):
+    """Task that takes blocks apart into single runs."""
+    for batch in batches:
+        hashes = np.frombuffer(b"".join(batch.column("runs").to_pylist()), dtype=np.uint64)
+        if not len(hashes):
+            continue
+        doc_id, start, cut, n_runs = (batch.column(c).to_numpy() for c in ("doc_id", "start", "cut", "n_runs"))
+        nth = np.arange(len(hashes)) - np.repeat(np.cumsum(n_runs) - n_runs, n_runs)
+        yield _with_first(hashes, np.repeat(doc_id, n_runs), np.repeat(start, n_runs) + nth, np.repeat(cut, n_runs),
+                          np.ones(len(hashes), dtype=np.int32), None)
+
+
+def _find_first(batches):
+    """Task over place rows sorted by key and place: fills in where each
+    key stands first."""
+    held = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        columns = {c: batch.column(c) for c in _PLACE_NAMES}
+        key, doc_id, start, cut = (columns[c].to_numpy() for c in ("key", "doc_id", "start", "cut"))
+        open_ = np.flatnonzero(columns["first_doc"].is_null().to_numpy(zero_copy_only=False))
+        if len(open_):
+            k = key[open_]
+            new = np.concatenate([[held is None or held[0] != k[0]], k[1:] != k[:-1]])
+            lead = np.maximum.accumulate(np.where(new, np.arange(len(k)), -1))
+            place = [np.where(lead < 0, held[i + 1] if held else 0, c[open_][lead]) for i, c in enumerate((doc_id, start, cut))]
+            known = (place[0] != doc_id[open_]) | (place[1] != start[open_])
+            held = (k[-1], *(p[-1] for p in place))
+            for name, values in zip(("first_doc", "first_start", "first_cut"), place):
+                all_values, empty = columns[name].fill_null(0).to_numpy(zero_copy_only=False).copy(), np.zeros(len(key), dtype=bool)
+                all_values[open_], empty[open_] = values, ~known
+                columns[name] = pa.array(all_values, columns[name].type, mask=empty)
+        yield pa.RecordBatch.from_arrays(list(columns.values()), _PLACE_NAMES)
+
+
+def _first_places(rows: DataFrame) -> DataFrame:
+    return (rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "key")
+            .sortWithinPartitions("key", "doc_id", "start").mapInArrow(_find_first, _PLACE_SCHEMA))
+
+
 def recurring_passages(docs: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
     """Which passages of ``docs`` (doc_id, text) occur earlier, and their words.
 
     The first table has (doc_id, first_doc, cut, skip, length): the passage
-    stands first in document ``first_doc``, ``skip`` words into the candidate
-    that starts at its word ``cut``; a null length is the whole candidate. The
-    second has those candidates (first_doc, cut, words).
+    stands earlier in document ``first_doc``, ``skip`` words into the candidate
+    that starts at its word ``cut``. The second has those candidates
+    (first_doc, cut, words).
+
+    Blocks of runs are compared first; only blocks that are new are taken
+    apart into single runs, so the bulk of copied text is settled in few rows.
     """
     table = docs.sparkSession.sparkContext.broadcast(_recurring_table(docs.select("text"), width))
     cuts = materialize(docs.select("doc_id", "text").mapInArrow(
         _candidate_rows(width, table), "doc_id long, start int, words string"), "repeat_candidates")
-    # Equal candidates: the first stands for all, and the others repeat it whole.
-    same = cuts.select(F.sha2("words", 256).alias("key"), "doc_id", "start")
-    firsts = same.groupBy("key").agg(F.min(F.struct("doc_id", "start")).alias("first"))
-    places = materialize(same.join(firsts, "key").select(
-        "doc_id", "start", F.col("first.doc_id").alias("first_doc"), F.col("first.start").alias("cut")), "repeat_places")
-    is_first = (F.col("doc_id") == F.col("first_doc")) & (F.col("start") == F.col("cut"))
-    copies = places.filter(~is_first).select("doc_id", "first_doc", "cut", F.lit(0).alias("skip"), F.lit(None).cast("int").alias("length"))
-    distinct = materialize(cuts.join(places.filter(is_first).select("doc_id", "start"), ["doc_id", "start"], "left_semi"), "repeat_distinct")
-
-    runs = distinct.mapInArrow(_run_rows(width), "run long, doc_id long, start int, cut int")
-    first = (runs.groupBy("run").agg(F.min(F.struct("doc_id", "start", "cut")).alias("first"), F.count("*").alias("n"))
-             .filter("n > 1").drop("n"))
-    later = (runs.drop("cut").join(first, "run").filter("doc_id != first.doc_id OR start != first.start")
-             .select("doc_id", "start", F.col("first.doc_id").alias("first_doc"), F.col("first.cut").alias("cut"),
-                     (F.col("first.start") - F.col("first.cut")).alias("skip")))
-    # Neighbouring runs that repeat neighbouring runs of one candidate are one passage.
-    line = ["doc_id", "first_doc", "cut", "shift"]
-    nth = F.row_number().over(Window.partitionBy(*line).orderBy("start"))
-    passages = (later.withColumn("shift", F.col("start") - F.col("skip")).withColumn("island", F.col("start") - nth)
-                .groupBy(*line, "island").agg(F.min("skip").alias("skip"), F.count("*").alias("n_runs"))
-                .select("doc_id", "first_doc", "cut", "skip", (F.col("n_runs") + F.lit(width - 1)).cast("int").alias("length")))
-    return passages.unionByName(copies), distinct.select(F.col("doc_id").alias("first_doc"), F.col("start").alias("cut"), "words")
+    blocks = materialize(_first_places(cuts.mapInArrow(_block_rows(width), _PLACE_SCHEMA)), "repeat_blocks")
+    runs = _first_places(blocks.filter("first_doc IS NULL").mapInArrow(_run_rows, _PLACE_SCHEMA))
+    later = blocks.drop("runs").unionByName(runs.drop("runs")).filter("first_doc IS NOT NULL")
+    # Neighbours that repeat neighbours in one candidate are one passage.
+    line = ["doc_id", "first_doc", "first_cut", "shift"]
+    ordered = Window.partitionBy(*line).orderBy("start")
+    end = F.col("start") + F.col("n_runs")
+    passages = (later.select("doc_id", "first_doc", "first_cut", (F.col("start") - F.col("first_start")).alias("shift"), "start", "n_runs")
+                .withColumn("apart", F.coalesce(F.col("start") > F.max(end).over(ordered.rowsBetween(Window.unboundedPreceding, -1)), F.lit(True)))
+                .withColumn("island", F.sum(F.col("apart").cast("int")).over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
+                .groupBy(*line, "island").agg(F.min("start").alias("start"), F.max(end).alias("end"))
+                .select("doc_id", "first_doc", F.col("first_cut").alias("cut"), (F.col("start") - F.col("shift") - F.col("first_cut")).alias("skip"),
+                        (F.col("end") - F.col("start") + F.lit(width - 1)).cast("int").alias("length")))
+    return passages, cuts.select(F.col("doc_id").alias("first_doc"), F.col("start").alias("cut"), "words")
 
 
 class PassageFinder:
@@ -214,8 +286,7 @@ def remove_repeats(docs: DataFrame, width: int = 20, id_column: str = "doc_id",
     shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shard = F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int").alias("shard")
     row_type = T.StructType(docs.schema.fields)
-    words = F.when(F.col("length").isNull(), F.col("words")).otherwise(
-        F.array_join(F.slice(F.split("words", " "), F.col("skip") + 1, F.coalesce("length", F.lit(0))), " "))
+    words = F.array_join(F.slice(F.split("words", " "), F.col("skip") + 1, F.col("length")), " ")
     phrases = (passages.select(shard, "first_doc", "cut", "skip", "length").distinct().join(candidates, ["first_doc", "cut"])
                .select("shard", F.lit(0).alias("kind"), F.col("first_doc").alias("doc_id"),
                        (F.col("cut") + F.col("skip")).alias("start"), words.alias("words"), F.lit(None).cast(row_type).alias("row")))
