@@ -217,7 +217,8 @@ def recurring_passages(docs: DataFrame, width: int) -> tuple[DataFrame, DataFram
     table = docs.sparkSession.sparkContext.broadcast(_recurring_table(docs.select("text"), width))
     cuts = materialize(docs.select("doc_id", "text").mapInArrow(
         _candidate_rows(width, table), "doc_id long, start int, words string"), "repeat_candidates")
-    blocks = materialize(_first_places(cuts.mapInArrow(_block_rows(width), _PLACE_SCHEMA)), "repeat_blocks")
+    placed = _first_places(cuts.mapInArrow(_block_rows(width), _PLACE_SCHEMA))
+    blocks = materialize(placed.withColumn("runs", F.when(F.col("first_doc").isNull(), F.col("runs"))), "repeat_blocks")
     runs = _first_places(blocks.filter("first_doc IS NULL").mapInArrow(_run_rows, _PLACE_SCHEMA))
     later = blocks.drop("runs").unionByName(runs.drop("runs")).filter("first_doc IS NOT NULL")
     # Neighbours that repeat neighbours in one candidate are one passage.
@@ -248,15 +249,13 @@ class PassageFinder:
 
     def repeated(self, doc_id: int, words: list[bytes]) -> np.ndarray:
         """Which words lie in an occurrence that is not the first."""
-        cover = np.zeros(len(words) + 1, dtype=np.int64)
+        gone = np.zeros(len(words), dtype=bool)
         if self.letters:
             known = self.letters.get
             for end, (length, first) in self.automaton.iter(tuple([known(w, 0) for w in words])):
-                start = end + 1 - length
-                if (doc_id, start) > first:
-                    cover[start] += 1
-                    cover[end + 1] -= 1
-        return np.cumsum(cover[:-1]) > 0
+                if (doc_id, end + 1 - length) > first:
+                    gone[end + 1 - length:end + 1] = True
+        return gone
 
 
 def _without(text: str, gone: np.ndarray) -> str:
