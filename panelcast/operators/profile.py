@@ -156,11 +156,9 @@ def gaussian_kde_grid(values: np.ndarray, points: int = KDE_POINTS, bins: int =
     bandwidth; None when fewer than two values or no spread."""
     v = np.asarray(values, dtype=np.float64)
     n = len(v)
-    if n < 2:
+    if n < 2 or not v.max() > v.min():
         return None
     s = v.std(ddof=1)
-    if not s > 0:
-        return None
     h = s * n ** -0.2
     lo, hi = v.min(), v.max()
     x = lo + np.arange(points) * (hi - lo) / (points - 1)

@@ -123,15 +123,17 @@ def additive_model_fit(spark: SparkSession, base_dir: str) -> DataFrame:
 # -- seasonal ARIMA --------------------------------------------------------------------
 
 def price_models(t: Tables, grid=None) -> DataFrame:
+    """The model table: every order's fit, written once, so that forecasts
+    read the best order's parameters instead of fitting again."""
     series = price_history(t).withColumn("target", F.lit("price"))
-    return t.derived(f"price_models{grid}", lambda: sarimax.order_search(
-        series, ["symbol", "target"], PRICE_SARIMAX_REGRESSORS, PRICE_SEASON, grid))
+    return t.derived(f"price_models{grid}", lambda: materialize(sarimax.order_search(
+        series, ["symbol", "target"], PRICE_SARIMAX_REGRESSORS, PRICE_SEASON, grid), "price_sarimax_models"))
 
 
 def ratio_models(t: Tables, grid=None) -> DataFrame:
     series = ratio_history(t).withColumnRenamed("metric", "target")
-    return t.derived(f"ratio_models{grid}", lambda: sarimax.order_search(
-        series, ["symbol", "target"], INDICATORS, RATIO_SEASON, grid))
+    return t.derived(f"ratio_models{grid}", lambda: materialize(sarimax.order_search(
+        series, ["symbol", "target"], INDICATORS, RATIO_SEASON, grid), "ratio_sarimax_models"))
 
 
 SEARCH_COLUMNS = ["symbol", "target", "candidate_id", "p", "d", "q", "sp", "sd", "sq", "s",
@@ -146,16 +148,13 @@ def sarimax_order_search(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def price_sarimax(t: Tables, n_years: int = DEFAULT_YEARS, grid=None) -> DataFrame:
     rows = with_future(price_history(t), ["symbol"], PRICE_SARIMAX_REGRESSORS, 12 * n_years, 1)
-    # The fitted model table is written once; the forecast reads the stored
-    # parameters, so nothing is refitted even when a task is retried.
-    models = materialize(price_models(t, grid).drop("target"), "price_sarimax_models")
-    return sarimax.sarimax_forecast(rows, models, ["symbol"], PRICE_SARIMAX_REGRESSORS,
+    return sarimax.sarimax_forecast(rows, price_models(t, grid).drop("target"), ["symbol"], PRICE_SARIMAX_REGRESSORS,
                                     PRICE_SARIMAX_START)
 
 
 def ratio_sarimax(t: Tables, n_years: int = DEFAULT_YEARS, grid=None) -> DataFrame:
     rows = with_future(ratio_history(t), ["symbol", "metric"], INDICATORS, 4 * n_years, 3)
-    models = materialize(ratio_models(t, grid).withColumnRenamed("target", "metric"), "ratio_sarimax_models")
+    models = ratio_models(t, grid).withColumnRenamed("target", "metric")
     return sarimax.sarimax_forecast(rows, models, ["symbol", "metric"], INDICATORS, RATIO_SARIMAX_START)
 
 

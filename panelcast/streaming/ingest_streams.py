@@ -136,10 +136,12 @@ def merge_indicator_lines(spark: SparkSession, root: str, indicator_obs: DataFra
     is kept as a candidate of its download, and each download's line and
     bad-line counts are kept beside it, so a strict download is dropped from
     the curated view as soon as any of its bad lines has arrived. Returns
-    the series codes the batch touched.
+    (series_code, region_code) of the series that got new lines.
     """
     candidates, status, lines = indicator_stores(spark, root)
     parsed = ingest.indicator_lines(indicator_obs, indicator_series)
+    changed = (parsed.join(lines.read(), ["source_file", "loaded_at", "line_no"], "left_anti")
+               .select("series_code", "region_code").distinct())
     lines.merge(parsed.select("source_file", "loaded_at", "line_no", "bad"))
     rows = (parsed.filter(F.col("parsed_date").isNotNull())
             .select("series_code", ingest.month_end("parsed_date").alias("month"), "source_file",
@@ -152,7 +154,7 @@ def merge_indicator_lines(spark: SparkSession, root: str, indicator_obs: DataFra
         F.count_distinct("line_no").alias("lines"),
         F.count_distinct(F.when(F.col("bad"), F.col("line_no"))).alias("bad_lines"))
     status.merge(downloads.join(counts, ["source_file", "loaded_at"]))
-    return downloads.select("series_code").distinct()
+    return changed
 
 
 def curated_indicator_table(spark: SparkSession, root: str) -> DataFrame:

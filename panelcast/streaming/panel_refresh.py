@@ -1,8 +1,8 @@
 """Refresh of the monthly indicator panel after incremental indicator merges.
 
-The panel table is partitioned by region. A refresh recomputes the panel
-only for regions that own a changed series and replaces exactly those
-region partitions; every other region's files are left untouched.
+The panel table is kept in parts by region. A refresh recomputes the panel
+only for regions that own a changed series and replaces exactly those parts;
+every other region's files are left untouched.
 """
 
 from __future__ import annotations
@@ -12,41 +12,29 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelcast.operators.panel import INDICATORS, indicator_panel
-from panelcast.streaming.store import _exists
-
-PANEL_COLUMNS = ["region_code", "month", *INDICATORS]
-
-
-def write_panel(panel: DataFrame, path: str) -> None:
-    """Write a full panel table, one partition per region."""
-    panel.repartition("region_code").write.mode("overwrite").partitionBy("region_code").parquet(path)
-
+from panelcast.streaming.store import VersionedParts
 
 PANEL_SCHEMA = T.StructType([T.StructField("region_code", T.StringType()),
                              T.StructField("month", T.DateType()),
                              *[T.StructField(c, T.DoubleType()) for c in INDICATORS]])
 
 
+def _panel(spark: SparkSession, path: str) -> VersionedParts:
+    return VersionedParts(spark, path, PANEL_SCHEMA, "region_code")
+
+
 def read_panel(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(PANEL_SCHEMA).parquet(path).select(*PANEL_COLUMNS)
+    return _panel(spark, path).read()
 
 
 def refresh_panel(spark: SparkSession, path: str, indicators: DataFrame,
                   changed_series: DataFrame) -> list[str]:
-    """Recompute the panel of every region owning a series in
-    ``changed_series`` from the curated ``indicators`` and replace those
-    region partitions. Returns the refreshed region codes."""
-    regions_df = (indicators.select("series_code", "region_code").distinct()
-                  .join(changed_series.select("series_code").distinct(), "series_code")
-                  .select("region_code").distinct())
+    """Recompute the panel of every region of ``changed_series`` (series_code,
+    region_code) from the curated ``indicators`` and replace those regions. A
+    region left without a panel goes. Returns the refreshed region codes."""
     # One row per changed region: bounded by the number of regions.
-    regions = sorted(r[0] for r in regions_df.collect())
-    if not regions:
-        return []
-    fresh = indicator_panel(indicators.filter(F.col("region_code").isin(regions)))
-    if not _exists(spark, path):
-        write_panel(fresh, path)
-        return regions
-    (fresh.select(*PANEL_COLUMNS).repartition("region_code").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("region_code").parquet(path))
+    regions = sorted(r[0] for r in changed_series.select("region_code").distinct().collect())
+    if regions:
+        fresh = indicator_panel(indicators.filter(F.col("region_code").isin(regions)))
+        _panel(spark, path).replace(regions, fresh)
     return regions

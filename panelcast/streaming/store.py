@@ -1,9 +1,11 @@
 """Keyed Parquet tables that are merged into instead of rebuilt.
 
-A store is a Parquet table under one folder, partitioned by a hash bucket of
-its key. Merging a batch rewrites only the buckets the batch touches: the
-current rows of those buckets are read, combined with the batch by the
-store's reduce rule and written back with dynamic partition overwrite.
+A store's rows lie in parts, by a hash bucket of their key. A merge reads the
+parts a batch touches, combines them with the batch by the store's reduce rule
+and writes them to a new folder. A manifest that names each part's folder is
+then put in place by one rename: readers see the table before or after a
+merge, never between, and a crash leaves the former. Folders of replaced parts
+stay for readers that still use them; remove those no manifest names when none do.
 
 The reduce rules used here (latest row per key, distinct rows) are
 associative, commutative and idempotent, so merging batches in any order,
@@ -14,6 +16,7 @@ exactly-once in effect.
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Callable
 
@@ -22,77 +25,92 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BUCKET = "__bucket"
-DEFAULT_BUCKETS = 32
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")) or (
-        fs.exists(jpath) and len(fs.listStatus(jpath)) > 0)
-
-
-def _delete(spark: SparkSession, path: str) -> None:
-    """Remove a staging folder this module created in the same call."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
+class VersionedParts:
+    """A Parquet table in parts by one column, whose parts are replaced together."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, part_column: str):
+        self.spark, self.path, self.schema, self.part_column = spark, path, schema, part_column
+        self._jvm = spark.sparkContext._jvm
+
+    def _fs(self, path: str):
+        jpath = self._jvm.org.apache.hadoop.fs.Path(path)
+        return jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+    def manifest(self) -> tuple[int, dict]:
+        """Number and content of the last manifest; (0, {}) for a new table."""
+        fs, folder = self._fs(f"{self.path}/manifests")
+        if not fs.exists(folder):
+            return 0, {}
+        names = [f.getPath().getName() for f in fs.listStatus(folder)]
+        last = max((int(n[:-5]) for n in names if n.endswith(".json") and n[:-5].isdigit()), default=0)
+        if not last:
+            return 0, {}
+        return last, json.loads(self.spark.read.text(f"{self.path}/manifests/{last:012d}.json", wholetext=True).first()[0])
+
+    def read(self, parts: list | None = None) -> DataFrame:
+        """The current rows, or those of the given parts."""
+        _, content = self.manifest()
+        folders = [f for part, f in content.get("parts", {}).items() if parts is None or part in {str(p) for p in parts}]
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*[f"{self.path}/data/{f}" for f in sorted(folders)])
+
+    def replace(self, parts: list, rows: DataFrame, **settings) -> None:
+        """Put ``rows`` in place of the given parts; a part without rows goes."""
+        number, content = self.manifest()
+        version = uuid.uuid4().hex
+        stored = rows.select(*self.schema.fieldNames(), F.col(self.part_column).alias("part"))
+        stored.repartition("part").write.partitionBy("part").parquet(f"{self.path}/data/{version}")
+        fs, folder = self._fs(f"{self.path}/data/{version}")
+        written = {f.getPath().getName() for f in fs.listStatus(folder)}
+        known = {k: v for k, v in content.get("parts", {}).items() if k not in {str(p) for p in parts}}
+        escaped = self._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+        for part in map(str, parts):
+            name = f"part={escaped.escapePathName(part)}"
+            if name in written:
+                known[part] = f"{version}/{name}"
+        self._switch(number + 1, {**{k: v for k, v in content.items() if k != "parts"}, **settings, "parts": known})
+
+    def _switch(self, number: int, content: dict) -> None:
+        target = f"{self.path}/manifests/{number:012d}.json"
+        fs, draft = self._fs(f"{self.path}/manifests/{uuid.uuid4().hex}.draft")
+        out = fs.create(draft)
+        out.write(bytearray(json.dumps(content).encode()))
+        out.close()
+        if not fs.rename(draft, self._fs(target)[1]):
+            raise RuntimeError(f"another merge has written {target}")
 
 
 class KeyedStore:
     """A bucketed Parquet table with a merge rule.
 
     ``reduce`` maps a DataFrame of current and incoming rows (same columns)
-    to the rows to keep; ``bucket_keys`` choose the partition a row lives in
-    (a prefix of the key, so all rows of one key share a bucket).
+    to the rows to keep; ``bucket_keys`` choose the part a row lives in (a
+    prefix of the key, so all rows of one key share a bucket). A store has as
+    many buckets as the session has shuffle partitions at its first merge.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType,
-                 bucket_keys: list[str], reduce: Callable[[DataFrame], DataFrame],
-                 buckets: int = DEFAULT_BUCKETS):
-        self.spark = spark
-        self.path = path
-        self.schema = schema
-        self.bucket_keys = bucket_keys
-        self.reduce = reduce
-        self.buckets = buckets
-
-    def bucket_of(self) -> F.Column:
-        return F.pmod(F.xxhash64(*self.bucket_keys), F.lit(self.buckets)).cast("int")
-
-    def exists(self) -> bool:
-        return _exists(self.spark, self.path)
+                 bucket_keys: list[str], reduce: Callable[[DataFrame], DataFrame]):
+        self.spark, self.schema, self.bucket_keys, self.reduce = spark, schema, bucket_keys, reduce
+        self.parts = VersionedParts(spark, path, schema, BUCKET)
 
     def read(self) -> DataFrame:
-        """The current rows (without the bucket column)."""
-        if not self.exists():
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self._stored_schema()).parquet(self.path).drop(BUCKET)
-
-    def _stored_schema(self) -> T.StructType:
-        return T.StructType([*self.schema.fields, T.StructField(BUCKET, T.IntegerType())])
+        return self.parts.read()
 
     def merge(self, batch: DataFrame) -> list[int]:
         """Merge ``batch`` rows; returns the buckets that were rewritten."""
-        incoming = batch.select(*self.schema.fieldNames()).withColumn(BUCKET, self.bucket_of())
-        # The touched bucket ids: at most ``buckets`` small integers.
-        touched = sorted(r[0] for r in incoming.select(BUCKET).distinct().collect())
-        if not touched:
-            return []
-        combined = incoming
-        if self.exists():
-            current = (self.spark.read.schema(self._stored_schema()).parquet(self.path)
-                       .filter(F.col(BUCKET).isin(touched)))
-            combined = current.unionByName(incoming)
-        merged = self.reduce(combined.drop(BUCKET)).select(*self.schema.fieldNames())
-        merged = merged.withColumn(BUCKET, self.bucket_of())
-        # Stage first: a table cannot be overwritten while it is being read.
-        staging = f"{self.path}.__staging/{uuid.uuid4().hex}"
-        merged.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
-        (self.spark.read.parquet(staging).repartition(BUCKET).write
-         .mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(self.path))
-        _delete(self.spark, staging)
-        return touched
-
+        buckets = self.parts.manifest()[1].get("buckets") or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        bucket = F.pmod(F.xxhash64(*self.bucket_keys), F.lit(buckets)).cast("int")
+        incoming = batch.select(*self.schema.fieldNames()).persist()
+        try:
+            # The touched bucket ids: at most ``buckets`` small integers.
+            touched = sorted(r[0] for r in incoming.select(bucket.alias(BUCKET)).distinct().collect())
+            if touched:
+                merged = self.reduce(self.parts.read(touched).unionByName(incoming)).select(*self.schema.fieldNames())
+                self.parts.replace(touched, merged.withColumn(BUCKET, bucket), buckets=buckets)
+            return touched
+        finally:
+            incoming.unpersist()

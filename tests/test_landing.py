@@ -7,6 +7,7 @@ import zipfile
 
 from panelcast.operators import ingest
 from panelcast.sources import landing
+from panelcast.sources.tables import SCHEMAS
 
 
 def write(path, text):
@@ -32,12 +33,22 @@ def test_price_and_indicator_csv_files(spark):
     curated = ingest.price_history(prices).collect()
     assert len(curated) == 1 and curated[0].symbol == "JPM" and curated[0].month == dt.date(2024, 8, 31)
     assert ingest.price_quarantine(prices).count() == 2
-    ind = landing.land_indicator_files(spark, os.path.join(folder, "ind", "*.csv")).collect()
+    ind = landing.land_indicator_files(spark, folder, "ind/*.csv").collect()
     by_file = {(os.path.basename(r.source_file), r.line_no): r for r in ind}
     assert by_file[("yield_data.csv", 2)].row_index == 0 and by_file[("yield_data.csv", 3)].value == "."
     assert by_file[("CPI_data.csv", 2)].row_index is None and by_file[("CPI_data.csv", 2)].value == "310.2"
 
 
+def test_indicator_files_reach_the_curated_table(spark):
+    folder = tempfile.mkdtemp(prefix="downloads-")
+    # Made-up downloads, one in a folder whose name has a space.
+    write(os.path.join(folder, "RG A", "CPI_data.csv"), "date,value\n2024-07-31,310.2\n2024-06-30,309.1\n")
+    catalog = spark.createDataFrame([("RGA_cpi_value", "RGA", "cpi_value", "monthly", "last", "B", "strict", None, "RG A/CPI_data.csv")],
+                                    SCHEMAS["indicator_series"])
+    rows = ingest.indicator_history(landing.land_indicator_files(spark, folder), catalog).orderBy("month").collect()
+    assert [(r.series_code, r.value) for r in rows] == [("RGA_cpi_value", 309.1), ("RGA_cpi_value", 310.2)]
+
+
 def make_workbook(path, sheets):
     """A minimal spreadsheet file with numeric serial dates (made up for the test)."""
     book = ['<workbook xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main" '

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 import pandas as pd
 
 from panelcast.models import additive, forest, sarimax
+from panelcast.operators.profile import gaussian_kde_grid
 
 
 def month_ends(n, start="2000-01-31"):
@@ -55,7 +56,7 @@ def test_sarimax_random_walk_check(spark):
     fc = sarimax.sarimax_forecast(hist.unionByName(fut), models, ["symbol"], [], None).toPandas()
     fc = fc.sort_values("date")
     h = fc[~fc.is_future]
-    prev = pd.Series(y, index=dates).shift(1)
+    prev = pd.Series(y, index=dates).shift(1).fillna(y[0])
     assert np.allclose(h["yhat"].to_numpy(), prev.loc[list(h["date"])].to_numpy())
     f = fc[fc.is_future]
     assert len(f) == 6 and np.allclose(f["yhat"], y[-1])
@@ -78,11 +79,42 @@ def test_sarimax_recovers_ar_term_and_marks_one_best():
     assert all(r["status"] in ("ok", "failed") for r in res) and len(res) == 64
 
 
+def test_sarimax_recovers_seasonal_ar_term_and_counts_parameters():
+    rng = np.random.default_rng(3)
+    y = rng.normal(size=300)
+    for t in range(12, 300):
+        y[t] += 0.8 * y[t - 12]
+    grid = sarimax.candidate_grid(12)
+    res = sarimax.fit_orders(y, np.zeros((300, 0)), grid)
+    now, before = y[26:], y[14:-12]
+    least_squares = now @ before / (before @ before)
+    assert np.isclose(res[grid.index((0, 0, 0, 1, 0, 0, 12))]["params"][1], least_squares, atol=1e-4)
+    assert abs(least_squares - 0.8) < 0.15
+    for order, r in zip(grid, res):
+        if r["status"] == "ok":
+            k = (r["aic"] - (300 - 26) * (np.log(2 * np.pi * r["sigma2"]) + 1)) / 2
+            assert round(k, 6) == order[0] + order[2] + order[3] + order[5] + 1
+
+
+def test_sarimax_fits_and_predicts_a_short_series():
+    rng = np.random.default_rng(8)
+    y, x = np.cumsum(rng.normal(size=20)), rng.normal(size=(20, 8))
+    grid = sarimax.candidate_grid(4)
+    res = sarimax.fit_orders(y, x, grid)
+    best = min((i for i, r in enumerate(res) if r["status"] == "ok"), key=lambda i: res[i]["aic"])
+    one, _, future, _ = sarimax.predict_order(y, x, x[-2:], grid[best], res[best]["params"], res[best]["beta"], res[best]["sigma2"])
+    assert len(one) == 20 and np.isfinite(one).all() and np.isfinite(future).all()
+
+
+def test_constant_group_has_no_density():
+    assert gaussian_kde_grid(np.full(7, 0.1)) is None
+
+
 def test_short_series_fails_without_failing_others(spark):
     rng = np.random.default_rng(2)
     long_y = np.cumsum(rng.normal(size=80))
     rows = [("LONG", d, float(v), float(i)) for i, (d, v) in enumerate(zip(month_ends(80), long_y))]
-    rows += [("SHORT", d, float(i), float(i)) for i, d in enumerate(month_ends(5))]
+    rows += [("SHORT", d, float(i), float(i)) for i, d in enumerate(month_ends(2))]
     df = spark.createDataFrame(rows, "symbol string, date date, y double, x double")
     out = sarimax.order_search(df, ["symbol"], ["x"], 12).toPandas()
     assert (out.groupby("symbol").size() == 64).all()

@@ -1,0 +1,52 @@
+"""Keyed stores: crashes between writing and switching, and region parts."""
+
+import os
+import tempfile
+
+import pytest
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from panelcast.streaming.panel_refresh import read_panel, refresh_panel
+from panelcast.streaming.store import KeyedStore, VersionedParts
+
+SCHEMA = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.LongType())])
+
+
+def store(spark, path):
+    return KeyedStore(spark, path, SCHEMA, ["k"], lambda df: df.groupBy("k").agg(F.max("v").alias("v")))
+
+
+def rows(df):
+    return sorted(map(tuple, df.collect()))
+
+
+def test_merge_that_stops_before_the_switch_changes_nothing(spark, monkeypatch):
+    path = os.path.join(tempfile.mkdtemp(prefix="store-"), "table")
+    first = spark.createDataFrame([(i, i) for i in range(40)], SCHEMA)
+    second = spark.createDataFrame([(i, 100 + i) for i in range(20, 60)], SCHEMA)
+    store(spark, path).merge(first)
+
+    def crash(*_):
+        raise RuntimeError("stopped for the test")
+
+    with monkeypatch.context() as m:
+        m.setattr(VersionedParts, "_switch", crash)
+        with pytest.raises(RuntimeError):
+            store(spark, path).merge(second)
+    assert rows(store(spark, path).read()) == rows(first)
+    for _ in range(2):
+        store(spark, path).merge(second)
+    assert rows(store(spark, path).read()) == [(i, i) for i in range(20)] + [(i, 100 + i) for i in range(20, 60)]
+
+
+def test_region_without_series_leaves_the_panel(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="panel-"), "panel")
+    curated = spark.sql("""SELECT concat(r, '_cpi_value') series_code, r region_code, 'cpi_value' indicator, last_day(m) month, 1.0D value
+        FROM (SELECT explode(array('A', 'B c')) r) CROSS JOIN (SELECT explode(sequence(date'2020-01-01', date'2020-04-01', interval 1 month)) m)""")
+    both = curated.select("series_code", "region_code").distinct()
+    assert refresh_panel(spark, path, curated, both) == ["A", "B c"]
+    assert {r.region_code for r in read_panel(spark, path).collect()} == {"A", "B c"}
+    refresh_panel(spark, path, curated.filter("region_code = 'A'"), both.filter("region_code != 'A'"))
+    assert {r.region_code for r in read_panel(spark, path).collect()} == {"A"}
+    assert refresh_panel(spark, path, curated, both.limit(0)) == []
