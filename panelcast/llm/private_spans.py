@@ -122,7 +122,8 @@ def votes(m: Column) -> dict[str, Column]:
 
 
 def features(m: Column) -> dict[str, Column]:
-    """Span features of the final classifier, each with a few values."""
+    """Span features of the final classifier, each with a few values. What
+    stands around a span counts by its form: a name is no assigned value."""
     hit, cue = m.hit, _cue(m)
     form = (F.when(hit.rlike("^[0-9a-fA-F]+$"), "hex").when(hit.rlike(r"^[0-9 -]+$"), "number").when(~hit.rlike("[0-9]"), "words")
             .when(hit.contains(" "), "groups").when(hit.rlike("[-_/=+]"), "joined").otherwise("mixed"))
@@ -130,7 +131,7 @@ def features(m: Column) -> dict[str, Column]:
               .when(cue.rlike(r"[/#?&]$"), "address").otherwise("other"))
     known = F.when(cue.rlike("|".join(KEY_NAMES)), "key").otherwise("none")
     size = F.least(F.floor(F.length(hit) / 8), F.lit(6)).cast("string")
-    return {"form": form, "before": before, "known": known, "size": size}
+    return {"form": form, **{name: F.concat_ws("/", form, value) for name, value in (("before", before), ("known", known), ("size", size))}}
 
 
 def estimate(counts: list[tuple[tuple[int, ...], int]], rounds: int = 50, trust: float = 0.8, weight: float = 20.0) -> list[float]:
