@@ -10,12 +10,14 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections import defaultdict
 
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from panelcast.llm.token_pieces import PartIds
 from panelcast.plans.session import materialize
@@ -63,18 +65,38 @@ class OpenSequences:
 _encoders: dict[int, PartIds] = {}
 
 
+def _byte_letters() -> dict[int, str]:
+    """The printable character that stands for each byte in a byte-level
+    vocabulary: itself, or for bytes without one the next from 256 on."""
+    shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = [b for b in range(256) if b not in shown]
+    return {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
+
+
 def _encoder(definition: str) -> PartIds:
     """Part ids by the given tokenizer definition, kept by the worker process."""
-    import numpy as np
-    from tokenizers import Tokenizer
     key = zlib.crc32(definition.encode())
     if key not in _encoders:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_str(definition)
         tokenizer.encode_special_tokens = True
+        merge, letters = tokenizer.model.tokenize, _byte_letters()
+
+        def encode(text: str) -> bytes:
+            # A space and letters are one word to merge, and marks after them
+            # another, so the model gets them without the tokenizer's other steps.
+            word = text.rstrip(".,")
+            if text[0] == " " and word[1:].isalpha():
+                tail = text[len(word):]
+                if tail:
+                    return parts[word[1:]] + (tails.get(tail) or tails.setdefault(tail, encode(tail)))
+                return array("I", [t.id for t in merge(word.encode().decode("latin-1").translate(letters))]).tobytes()
+            return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+        tails: dict[str, bytes] = {}
+        parts = PartIds(encode)
         _encoders.clear()
-        _encoders[key] = PartIds(lambda text: np.array(
-            tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes())
+        _encoders[key] = parts
     return _encoders[key]
 
 

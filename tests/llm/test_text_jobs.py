@@ -13,6 +13,7 @@ import pytest
 import tiktoken
 import xxhash
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from panelcast.llm import (byte_pairs, line_cleaning, main_text, page_blocks, passage_quality, phrase_fingerprints, private_spans,
                            repeated_passages, sequence_packing, shard_balance, simhash_trie)
@@ -123,13 +124,13 @@ def test_byte_pairs_equal_the_library_and_decode(docs, rows):
 
 def test_packing(docs, rows):
     definition = sequence_packing.tokenizer_definition()
-    encoder = sequence_packing._encoder(definition)
+    library = Tokenizer.from_str(definition)
     pieces = sequence_packing.pack(docs, definition, length=256).toPandas().sort_values(["sequence_id", "offset"])
     sequences = pieces.groupby("sequence_id")
     assert (sequences.length.cumsum() - pieces.length == pieces.offset).all() and sequences.length.sum().max() <= 256
     assert pieces.sequence_id.nunique() <= 1.1 * pieces.length.sum() / 256 + 1
     for doc_id, text in rows:
-        ids = encoder.encode(text or "") + bytes(4) if text else bytes(4)
+        ids = np.array([*library.encode(text or "", add_special_tokens=False).ids, 0], dtype="<u4").tobytes()
         own = pieces[pieces.doc_id == doc_id].sort_values("piece")
         assert own.length.sum() * 4 == len(ids) and (len(own) == 1 or (own.length.iloc[1:] == 256).all())
         assert [zlib.crc32(ids[4 * s:4 * (s + n)]) for s, n in zip(own.start, own.length)] == own.ids_crc32.tolist()
