@@ -206,7 +206,9 @@ def fingerprint_links(nodes: DataFrame, max_bits: int, block_rows: int = 20_000)
         if held is not None and len(held) > 1:
             yield link(held)
 
-    spread = keyed.repartition("mask", "key", "a", "b").sortWithinPartitions("mask", "key", "a", "b")
+    # An explicit number of partitions keeps small but slow tries in many tasks.
+    tasks = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = keyed.repartition(tasks, "mask", "key", "a", "b").sortWithinPartitions("mask", "key", "a", "b")
 
     def arrow(batches):
         for out in run(batches):
