@@ -124,14 +124,15 @@ def _with_first(key, doc_id, start, cut, n_runs, runs) -> pa.RecordBatch:
     key stays open, so content that is everywhere is not shuffled to one task
     once per document."""
     order = np.lexsort((start, doc_id, key))
-    key, doc_id, start, cut, n_runs = (c[order] for c in (key, doc_id, start, cut, n_runs))
-    new = np.concatenate([[True], key[1:] != key[:-1]])
-    lead = np.maximum.accumulate(np.where(new, np.arange(len(key)), 0))
+    new = np.concatenate([[True], key[order][1:] != key[order][:-1]])
+    # Rows stay in document order: neighbours share values, which shuffle files compress.
+    lead = np.empty(len(key), dtype=np.int64)
+    lead[order] = order[np.maximum.accumulate(np.where(new, np.arange(len(key)), 0))]
     known = (doc_id != doc_id[lead]) | (start != start[lead])
     key = np.where(known, mix(key + np.arange(len(key), dtype=np.uint64)), key)
     first = [pa.array(c[lead], t, mask=~known) for c, t in ((doc_id, pa.int64()), (start, pa.int32()), (cut, pa.int32()))]
     packed = pa.nulls(len(key), pa.binary()) if runs is None else pa.array(
-        [None if k else runs[i] for i, k in zip(order.tolist(), known.tolist())], pa.binary())
+        [None if k else r for r, k in zip(runs, known.tolist())], pa.binary())
     return pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(doc_id), pa.array(start, pa.int32()), pa.array(cut, pa.int32()),
                                        pa.array(n_runs, pa.int32()), packed, *first], _PLACE_NAMES)
 
