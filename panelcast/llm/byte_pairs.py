@@ -1,9 +1,10 @@
 """Byte-level BPE: texts to token ids by a merge-rank table, and back.
 
 The pairs of neighbouring parts of a word are leaves of a segment tree whose
-inner nodes hold the smallest (rank, position), so the root is the leftmost
+inner nodes hold the smallest (rank, position), so the root has the leftmost
 pair of lowest rank. A merge changes three leaves, each in logarithmic time;
-a word of n bytes takes O(n log n) however long it is.
+a word of n bytes takes O(n log n) however long it is. Nodes have ``FAN_OUT``
+children, so the tree of a usual word is its root alone.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from panelcast.llm.token_pieces import PartIds
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+FAN_OUT = 16
 # How the vocabulary's tokenizer cuts a text before merging; white space is
 # the Unicode property.
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
@@ -39,46 +41,46 @@ def merge(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     if word in ranks:
         return [ranks[word]]
     n = len(word)
-    size = 1 << (n - 1).bit_length()
     none = 1 << 62
     rank = ranks.get
-    tree = [none] * (2 * size)
+    leaves = [none] * n
     for i in range(n - 1):
         r = rank(word[i:i + 2])
         if r is not None:
-            tree[size + i] = r * size + i
-    for i in range(size - 1, 0, -1):
-        a, b = tree[2 * i], tree[2 * i + 1]
-        tree[i] = a if a < b else b
+            leaves[i] = r * n + i
+    levels = [leaves]
+    while len(levels[-1]) > FAN_OUT:
+        below = levels[-1]
+        levels.append([min(below[i:i + FAN_OUT]) for i in range(0, len(below), FAN_OUT)])
+    root = levels[-1]
+    inner = list(zip(levels, levels[1:]))
     after = list(range(1, n + 2))      # start of the part after the one at i
     before = list(range(-1, n))        # start of the part before it
 
-    def put(leaf: int, value: int) -> None:
-        i = size + leaf
-        tree[i] = value
-        while i > 1:
-            beside = tree[i ^ 1]
-            if beside < value:
-                value = beside
-            i >>= 1
-            if tree[i] == value:
-                return
-            tree[i] = value
-
-    while tree[1] != none:
-        left = tree[1] & (size - 1)
+    def update(i: int) -> None:
+        for below, above in inner:
+            i //= FAN_OUT
+            above[i] = min(below[i * FAN_OUT:(i + 1) * FAN_OUT])
+
+    while (lowest := min(root)) != none:
+        left = lowest % n
         gone = after[left]
         end = after[left] = after[gone]
-        r = None
+        leaves[left] = leaves[gone] = none
         if end < n:
             before[end] = left
-            put(gone, none)
             r = rank(word[left:after[end]])
-        put(left, none if r is None else r * size + left)
+            if r is not None:
+                leaves[left] = r * n + left
         if left:
             p = before[left]
             r = rank(word[p:end])
-            put(p, none if r is None else r * size + p)
+            leaves[p] = none if r is None else r * n + p
+        if inner:
+            update(left)
+            update(gone)
+            if left:
+                update(p)
     ids, i = [], 0
     while i < n:
         ids.append(ranks[word[i:after[i]]])
