@@ -12,7 +12,7 @@ one candidate per key and partition before it moves.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.columns import (
@@ -123,14 +123,14 @@ def accepted_indicator_rows(indicator_obs: DataFrame, indicator_series: DataFram
     """Parsed indicator rows of accepted downloads.
 
     A strict download with any bad line is rejected whole; lenient downloads
-    lose rows with a bad date and keep bad values as NULL. The per-download
-    check is a window over (source_file, loaded_at): one download is one file,
-    so each window partition is bounded by a file's length.
+    lose rows with a bad date and keep bad values as NULL. Only the names of
+    rejected downloads are gathered; the lines themselves are not regrouped.
     """
     lines = indicator_lines(indicator_obs, indicator_series)
-    w = Window.partitionBy("source_file", "loaded_at")
-    lines = lines.withColumn("__any_bad", F.max(F.col("bad").cast("int")).over(w))
-    accepted = lines.filter((F.col("parse_mode") != "strict") | (F.col("__any_bad") == 0))
+    rejected = (lines.filter((F.col("parse_mode") == "strict") & F.col("bad"))
+                .select(F.col("source_file").alias("__file"), F.col("loaded_at").alias("__at")).distinct())
+    accepted = lines.join(rejected, (F.col("source_file") == F.col("__file"))
+                          & F.col("loaded_at").eqNullSafe(F.col("__at")), "left_anti")
     return (accepted.filter(F.col("parsed_date").isNotNull())
             .select("source_file", "loaded_at", "line_no", "series_code", "region_code",
                     "indicator", "frequency",

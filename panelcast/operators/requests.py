@@ -55,15 +55,19 @@ def validate_requests(requests: DataFrame, entities: DataFrame) -> DataFrame:
             .select(*VALIDATED_COLUMNS))
 
 
+def price_ends(frame: DataFrame) -> DataFrame:
+    """Latest month with an adjusted close per symbol, as (symbol, last, target)."""
+    return (frame.filter(F.col(TARGET).isNotNull()).groupBy("symbol")
+            .agg(F.max("month").alias("last")).withColumn("target", F.lit(PRICE)))
+
+
 def history_ends(frame: DataFrame, ratio_frame: DataFrame) -> DataFrame:
-    """Last history period per (symbol, target): the latest month with an
-    adjusted close for prices, the latest ratio feature date for ratios."""
-    price = (frame.filter(F.col(TARGET).isNotNull()).groupBy("symbol")
-             .agg(F.max("month").alias("last")).withColumn("target", F.lit(PRICE)))
+    """Last history period per (symbol, target): ``price_ends`` for prices, the
+    latest ratio feature date for ratios."""
     metric_to_target = F.create_map(*[x for t, m in TARGET_METRIC.items() for x in (F.lit(m), F.lit(t))])
     ratio = (ratio_frame.groupBy("symbol", "metric").agg(F.max("date").alias("last"))
              .select("symbol", metric_to_target[F.col("metric")].alias("target"), "last"))
-    return price.unionByName(ratio)
+    return price_ends(frame).unionByName(ratio)
 
 
 def forecast_calendar(validated: DataFrame, ends: DataFrame) -> DataFrame:

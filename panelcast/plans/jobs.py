@@ -1,17 +1,21 @@
 """End-to-end jobs over a folder of landed tables.
 
 Each job takes a ``SparkSession`` and the folder holding the landed tables
-(``<folder>/<table>.parquet``) and returns a lazy ``DataFrame``; nothing is
-collected to the driver. Jobs compose the operators in ``panelcast.operators``
+(``<folder>/<table>.parquet``) and returns a ``DataFrame``; nothing is collected
+to the driver. Ingest, panel, frame and validation jobs write their tables below
+the shared state folder and return what they wrote. Jobs compose the operators in ``panelcast.operators``
 and derive every intermediate table from the landed rows, so the work grows
 with the data.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.operators import audits, correlation, ingest, panel, profile, ratios, requests, returns
+from panelcast.plans.session import materialize, scratch_path, write_table
 from panelcast.sources.tables import Tables
 
 
@@ -54,8 +58,13 @@ def built_returns(t: Tables) -> DataFrame:
 # -- ingest ---------------------------------------------------------------------
 
 def price_history_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Curated monthly prices: one row per symbol and month, latest download first."""
-    return curated_prices(Tables(spark, base_dir))
+    """Write the unusable landed rows and the curated monthly prices (one row per
+    symbol and month, latest download first); returns the prices.
+    """
+    t = Tables(spark, base_dir)
+    root = scratch_path(spark, "price_ingest")
+    write_table(ingest.price_quarantine(t.quote_rows), os.path.join(root, "price_quarantine"))
+    return write_table(curated_prices(t), os.path.join(root, "price_history"))
 
 
 def price_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -64,8 +73,13 @@ def price_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def indicator_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Curated long indicator table, strict files with bad cells rejected."""
-    return curated_indicators(Tables(spark, base_dir))
+    """Write the rejected strict downloads and the curated long indicator table;
+    returns the latter.
+    """
+    t = Tables(spark, base_dir)
+    root = scratch_path(spark, "indicator_ingest")
+    write_table(ingest.rejected_indicator_downloads(t.indicator_obs, t.indicator_series), os.path.join(root, "rejected_files"))
+    return write_table(curated_indicators(t), os.path.join(root, "indicator_history"))
 
 
 def indicator_rejected_files(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -76,7 +90,7 @@ def indicator_rejected_files(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ratio_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Curated long ratio table from the first sheet of each workbook."""
-    return curated_ratios(Tables(spark, base_dir))
+    return materialize(curated_ratios(Tables(spark, base_dir)), "ratio_history")
 
 
 def file_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -89,7 +103,7 @@ def file_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def indicator_panel(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly regional indicator panel on the CPI calendar."""
-    return built_panel(Tables(spark, base_dir))
+    return materialize(built_panel(Tables(spark, base_dir)), "indicator_panel")
 
 
 def quarterly_to_monthly_interpolation(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -100,7 +114,7 @@ def quarterly_to_monthly_interpolation(spark: SparkSession, base_dir: str) -> Da
 
 def modelling_frame(spark: SparkSession, base_dir: str) -> DataFrame:
     """Month-end adjusted close beside the entity's regional panel."""
-    return built_frame(Tables(spark, base_dir))
+    return materialize(built_frame(Tables(spark, base_dir)), "modelling_frame")
 
 
 def modelling_frame_display(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -274,7 +288,7 @@ def built_calendar(t: Tables) -> DataFrame:
 
 def forecast_request_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validated and normalised forecast requests with status and horizon."""
-    return validated_requests(Tables(spark, base_dir))
+    return materialize(validated_requests(Tables(spark, base_dir)), "validated_requests")
 
 
 def forecast_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -286,7 +300,8 @@ def forecast_input_frame(spark: SparkSession, base_dir: str) -> DataFrame:
     """Transformed history plus held-regressor future rows per price request."""
     t = Tables(spark, base_dir)
     history = requests.price_model_history(built_frame(t))
-    return requests.forecast_input_frame(validated_requests(t), history, built_calendar(t))
+    calendar = requests.forecast_calendar(validated_requests(t), requests.price_ends(built_frame(t)))
+    return requests.forecast_input_frame(validated_requests(t), history, calendar)
 
 
 def request_ratio_comparison(spark: SparkSession, base_dir: str) -> DataFrame:

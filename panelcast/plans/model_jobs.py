@@ -9,6 +9,8 @@ results come back as tables.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from panelcast.operators.calendar import future_periods
 from panelcast.operators.panel import INDICATORS, TARGET
 from panelcast.operators.profile import transform_wide
 from panelcast.plans import jobs
-from panelcast.plans.session import materialize
+from panelcast.plans.session import materialize, scratch_path, write_table
 from panelcast.sources.tables import Tables
 
 # Regressors of the seasonal ARIMA price model.
@@ -80,6 +82,17 @@ def ratio_feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
     return forest.feature_importance(frame, ["symbol", "metric"], "target", INDICATORS)
 
 
+def stored_forecast(forecasts: DataFrame, model: str) -> DataFrame:
+    """Write forecasts and, beside them, their in-sample scores; returns the
+    forecasts as written."""
+    root = scratch_path(forecasts.sparkSession, f"{model}_forecast")
+    written = write_table(forecasts, os.path.join(root, "forecasts"))
+    target = F.col("metric") if "metric" in written.columns else F.lit("price")
+    scores = metrics.forecast_accuracy(written.withColumn("target", target).withColumn("model", F.lit(model)))
+    write_table(scores, os.path.join(root, "scores"))
+    return written
+
+
 # -- additive models ------------------------------------------------------------------
 
 def price_additive(t: Tables, n_years: int = DEFAULT_YEARS, most_important: bool = True,
@@ -102,12 +115,12 @@ def ratio_additive(t: Tables, n_years: int = DEFAULT_YEARS) -> DataFrame:
 def price_forecast_additive(spark: SparkSession, base_dir: str, n_years: int = DEFAULT_YEARS) -> DataFrame:
     """Additive forecast of each entity's transformed monthly price on its six
     most important indicators."""
-    return price_additive(Tables(spark, base_dir), n_years)
+    return stored_forecast(price_additive(Tables(spark, base_dir), n_years), "additive")
 
 
 def ratio_forecast_additive(spark: SparkSession, base_dir: str, n_years: int = DEFAULT_YEARS) -> DataFrame:
     """Additive forecast of each entity's transformed quarterly P/E and ROE."""
-    return ratio_additive(Tables(spark, base_dir), n_years)
+    return stored_forecast(ratio_additive(Tables(spark, base_dir), n_years), "additive")
 
 
 def additive_model_fit(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -160,12 +173,12 @@ def ratio_sarimax(t: Tables, n_years: int = DEFAULT_YEARS, grid=None) -> DataFra
 
 def price_forecast_sarimax(spark: SparkSession, base_dir: str, n_years: int = DEFAULT_YEARS) -> DataFrame:
     """Seasonal ARIMA price forecast with the best order per entity."""
-    return price_sarimax(Tables(spark, base_dir), n_years)
+    return stored_forecast(price_sarimax(Tables(spark, base_dir), n_years), "sarimax")
 
 
 def ratio_forecast_sarimax(spark: SparkSession, base_dir: str, n_years: int = DEFAULT_YEARS) -> DataFrame:
     """Seasonal ARIMA P/E and ROE forecast with the best order per entity and metric."""
-    return ratio_sarimax(Tables(spark, base_dir), n_years)
+    return stored_forecast(ratio_sarimax(Tables(spark, base_dir), n_years), "sarimax")
 
 
 # -- prediction table and scoring ---------------------------------------------------------

@@ -136,6 +136,11 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to a fresh folder under the shared state folder and
     read it back: later stages, and any task retried after an executor is
     lost, read the written table instead of recomputing its lineage."""
-    path = scratch_path(df.sparkSession, name)
-    df.write.mode("overwrite").parquet(path)
+    return write_table(df, scratch_path(df.sparkSession, name))
+
+
+def write_table(df: DataFrame, path: str, partition: str | None = None) -> DataFrame:
+    """Write ``df`` to the new folder ``path`` and return what was written. An
+    existing folder is an error, never replaced."""
+    df.write.parquet(path, partitionBy=partition)
     return df.sparkSession.read.schema(df.schema).parquet(path)

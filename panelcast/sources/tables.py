@@ -103,29 +103,9 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
-# Landed row tables: the large inputs whose parsing is spread over all cores.
-LANDED_ROWS = ("quote_rows", "indicator_obs", "ratio_obs")
-
-
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one landed table with its declared schema.
-
-    Parquet splits cannot be smaller than a row group, so a landed table
-    stored as a few large files scans in a few tasks however many cores
-    there are. When a landed row table has fewer files than the cluster has
-    cores, its rows are spread round-robin before parsing; a table landed as
-    many files (the normal case at scale) is read as is, with no shuffle.
-    """
-    reader = spark.read
-    schema = SCHEMAS.get(name)
-    if schema is not None:
-        reader = reader.schema(schema)
-    df = reader.parquet(table_path(base_dir, name))
-    if name in LANDED_ROWS:
-        cores = spark.sparkContext.defaultParallelism
-        if len(df.inputFiles()) < cores:
-            df = df.repartition(cores)
-    return df
+    """Read one landed table with its declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
 class Tables:
