@@ -24,7 +24,9 @@ import re
 
 import ahocorasick
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -259,6 +261,13 @@ class PassageFinder:
         return gone
 
 
+@F.pandas_udf(T.BinaryType())
+def _compressed(texts: pd.Series) -> pd.Series:
+    """Texts as zstd frames: they take half the space in shuffle files."""
+    compress = zstandard.ZstdCompressor().compress
+    return texts.map(lambda t: None if t is None else compress(t.encode("utf-8")))
+
+
 def _without(text: str, gone: np.ndarray) -> str:
     """``text`` without the marked words and the white space before each."""
     if not gone.any():
@@ -285,12 +294,13 @@ def remove_repeats(docs: DataFrame, width: int = 20, id_column: str = "doc_id",
     passages, candidates = recurring_passages(docs.select(place.alias("doc_id"), F.col(text_column).alias("text")), width)
     shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shard = F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int").alias("shard")
-    row_type = T.StructType(docs.schema.fields)
+    row = F.struct(*[_compressed(text_column).alias(c) if c == text_column else F.col(c) for c in docs.columns]).alias("row")
+    row_type = T.StructType([T.StructField(f.name, T.BinaryType()) if f.name == text_column else f for f in docs.schema.fields])
     words = F.array_join(F.slice(F.split("words", " "), F.col("skip") + 1, F.col("length")), " ")
     phrases = (passages.select(shard, "first_doc", "cut", "skip", "length").distinct().join(candidates, ["first_doc", "cut"])
                .select("shard", F.lit(0).alias("kind"), F.col("first_doc").alias("doc_id"),
                        (F.col("cut") + F.col("skip")).alias("start"), words.alias("words"), F.lit(None).cast(row_type).alias("row")))
-    rows = docs.select(place.alias("doc_id"), F.struct(*docs.columns).alias("row")).select(
+    rows = docs.select(place.alias("doc_id"), row).select(
         shard, F.lit(1).alias("kind"), "doc_id", F.lit(0).alias("start"), F.lit(None).cast("string").alias("words"), "row")
     dealt = phrases.unionByName(rows).repartition(shards, "shard").sortWithinPartitions("shard", "kind")
     schema = T.StructType([*docs.schema.fields, T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
@@ -324,12 +334,14 @@ def _cleaned(columns: list[str], text_column: str):
 def _clean(part: pa.RecordBatch, finder: PassageFinder, columns: list[str], text_column: str) -> pa.RecordBatch:
     fields = dict(zip(columns, part.column(5).flatten()))
     texts, n_words, n_removed = [], [], []
-    for doc_id, text in zip(part.column(2).to_pylist(), fields[text_column].to_pylist()):
-        words = (text or "").encode("utf-8").split()
+    decompress = zstandard.ZstdDecompressor().decompress
+    for doc_id, packed in zip(part.column(2).to_pylist(), fields[text_column].to_pylist()):
+        raw = packed and decompress(packed)
+        words = (raw or b"").split()
         gone = finder.repeated(doc_id, words)
-        texts.append(text and _without(text, gone))
+        texts.append(None if raw is None else _without(raw.decode("utf-8"), gone))
         n_words.append(len(words))
         n_removed.append(int(gone.sum()))
-    fields[text_column] = pa.array(texts, fields[text_column].type)
+    fields[text_column] = pa.array(texts, pa.string())
     return pa.RecordBatch.from_arrays([*fields.values(), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64())],
                                       [*columns, "n_words", "n_removed"])
