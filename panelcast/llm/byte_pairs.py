@@ -43,11 +43,8 @@ def merge(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     n = len(word)
     none = 1 << 62
     rank = ranks.get
-    leaves = [none] * n
-    for i in range(n - 1):
-        r = rank(word[i:i + 2])
-        if r is not None:
-            leaves[i] = r * n + i
+    leaves = [none if (r := rank(word[i:i + 2])) is None else r * n + i for i in range(n)]
+    leaves[-1] = none
     levels = [leaves]
     while len(levels[-1]) > FAN_OUT:
         below = levels[-1]
