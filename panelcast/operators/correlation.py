@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -13,7 +13,7 @@ from panelcast.operators.panel import INDICATORS
 from panelcast.plans.session import broadcast_if_small, fit_per_key
 
 # Symbols per block of the pairwise correlation job. A task correlates two
-# blocks, so its memory is bounded by 2 * PEER_BLOCK series of one calendar.
+# blocks, so it holds about 2 * PEER_BLOCK series of one calendar.
 PEER_BLOCK = 256
 # Fewer common months than this and a pair is not reported.
 PEER_MIN_MONTHS = 12
@@ -84,15 +84,15 @@ def peer_return_correlation(returns: DataFrame, entities: DataFrame,
     same region, over months where both have a return; pairs with fewer than
     12 common months are left out.
 
-    The symbols of a region are cut into blocks; each task receives two
+    The symbols of a region are dealt by hash into blocks of about ``block``; each task receives two
     blocks' returns and correlates them with matrix products. Rows are
     replicated once per block of their region, never once per partner, so
     no job stage materialises symbol pairs as rows.
     """
     ents = entities.select("symbol", "region_code")
-    w = Window.partitionBy("region_code").orderBy("symbol")
-    blocks = (ents.withColumn("__block", ((F.row_number().over(w) - 1) / block).cast("int"))
-              .withColumn("__nb", F.max("__block").over(Window.partitionBy("region_code")) + 1))
+    sizes = ents.groupBy("region_code").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("__nb"))
+    blocks = (ents.join(sizes, "region_code")
+              .withColumn("__block", F.pmod(F.xxhash64("symbol"), F.col("__nb")).cast("int")))
     rows = (returns.filter(F.col("ret").isNotNull()).select("symbol", "month", "ret")
             .join(broadcast_if_small(blocks), "symbol"))
     partner = F.explode(F.sequence(F.lit(0), F.col("__nb") - 1)).alias("__j")

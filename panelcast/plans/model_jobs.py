@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.models import additive, forest, sarimax
@@ -95,14 +95,18 @@ def stored_forecast(forecasts: DataFrame, model: str) -> DataFrame:
 
 # -- additive models ------------------------------------------------------------------
 
+def important_indicators(t: Tables, most_important: bool = True, n_features: int = PRICE_ADDITIVE_FEATURES) -> DataFrame:
+    """(symbol, selected): each symbol's most or least important indicators."""
+    rank = F.col("rank")
+    keep = rank <= n_features if most_important else rank > len(INDICATORS) - n_features
+    return price_importance(t).filter(keep).groupBy("symbol").agg(F.collect_list("feature").alias("selected"))
+
+
 def price_additive(t: Tables, n_years: int = DEFAULT_YEARS, most_important: bool = True,
                    n_features: int = PRICE_ADDITIVE_FEATURES) -> DataFrame:
     """Additive price forecasts on each symbol's ``n_features`` most (or,
     with ``most_important=False``, least) important indicators."""
-    rank = F.col("rank")
-    keep = rank <= n_features if most_important else rank > len(INDICATORS) - n_features
-    top = (price_importance(t).filter(keep)
-           .groupBy("symbol").agg(F.collect_list("feature").alias("selected")))
+    top = important_indicators(t, most_important, n_features)
     rows = with_future(price_history(t), ["symbol"], INDICATORS, 12 * n_years, 1).join(top, "symbol")
     return additive.additive_forecast(rows, ["symbol"], INDICATORS, selected="selected")
 
@@ -124,13 +128,36 @@ def ratio_forecast_additive(spark: SparkSession, base_dir: str, n_years: int = D
 
 
 def additive_model_fit(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stored additive models, one row per price series and per ratio series."""
+    """Fit one additive model per price series (on its six most important
+    indicators) and per ratio series (on all eight), and store them as a table."""
+    return additive_models(Tables(spark, base_dir))
+
+
+def additive_models(t: Tables) -> DataFrame:
+    """The model table, written once; its models are those of the additive forecasts."""
+    series = ["symbol", "target"]
+
+    def build() -> DataFrame:
+        price = additive.additive_coefficients(
+            price_history(t).join(important_indicators(t), "symbol").withColumn("target", F.lit("price")),
+            series, INDICATORS, selected="selected")
+        ratio = additive.additive_coefficients(ratio_history(t).withColumnRenamed("metric", "target"), series, INDICATORS)
+        return materialize(price.unionByName(ratio), "additive_models")
+
+    return t.derived("additive_models", build)
+
+
+def scenario_forecast(spark: SparkSession, base_dir: str, n_years: int = 3) -> DataFrame:
+    """What the stored additive models predict if every indicator keeps its
+    last value, and if one of them were a standard deviation higher."""
     t = Tables(spark, base_dir)
-    price = additive.additive_coefficients(
-        price_history(t).withColumn("target", F.lit("price")), ["symbol", "target"], INDICATORS)
-    ratio = additive.additive_coefficients(
-        ratio_history(t).withColumnRenamed("metric", "target"), ["symbol", "target"], INDICATORS)
-    return price.unionByName(ratio)
+    series = ["symbol", "target"]
+    price = with_future(price_history(t).withColumn("target", F.lit("price")), series, INDICATORS, 12 * n_years, 1)
+    ratio = with_future(ratio_history(t).withColumnRenamed("metric", "target"), series, INDICATORS, 4 * n_years, 3)
+    ahead = price.unionByName(ratio).filter("is_future").drop("is_future", "y")
+    step = F.row_number().over(Window.partitionBy(*series, "scenario").orderBy("date"))
+    return additive.scenarios(additive_models(t), ahead, series).select(
+        *series, "scenario", "date", step.alias("step"), "yhat", "effect")
 
 
 # -- seasonal ARIMA --------------------------------------------------------------------

@@ -159,3 +159,25 @@ def test_stored_models_predict_like_the_fit(spark):
     m = stored.merge(direct, on=["symbol", "date"], suffixes=("_s", "_d"))
     assert len(m) == 60
     assert np.allclose(m.yhat_s, m.yhat_d) and np.allclose(m.yhat_upper_s, m.yhat_upper_d)
+
+
+def test_scenarios_raise_one_regressor_at_a_time(spark):
+    rng = np.random.default_rng(5)
+    dates = month_ends(60)
+    rows = [("A", d, float(3 + 0.05 * i + rng.normal(scale=0.1)), *map(float, rng.normal(size=3)), ["x", "z"])
+            for i, d in enumerate(dates)]
+    df = spark.createDataFrame(rows, "symbol string, date date, y double, x double, unused double, z double, selected array<string>")
+    models = additive.additive_coefficients(df, ["symbol"], ["x", "unused", "z"], selected="selected")
+    ahead = spark.createDataFrame([("A", d, 0.5, 9.0, -1.0) for d in month_ends(12, "2005-01-31")],
+                                  "symbol string, date date, x double, unused double, z double")
+    out = additive.scenarios(models, ahead, ["symbol"]).toPandas().sort_values("date")
+
+    history = pd.DataFrame(rows, columns=df.columns)
+    fit = additive.fit_additive(additive._days(history.date), history.y.to_numpy(), history[["x", "z"]].to_numpy())
+    days = additive._days(pd.Series(month_ends(12, "2005-01-31")))
+    deviation = history[["x", "z"]].std().to_numpy()
+    assert set(out.scenario) == {"held", "x", "z"} and len(out) == 36
+    for name, raised in (("held", [0, 0]), ("x", [1, 0]), ("z", [0, 1])):
+        X = np.tile(np.array([0.5, -1.0]) + deviation * raised, (12, 1))
+        assert np.allclose(out[out.scenario == name].yhat, fit.predict(days, X)[0])
+    assert (out[out.scenario == "held"].effect == 0).all()
