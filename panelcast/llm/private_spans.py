@@ -44,8 +44,8 @@ CANDIDATE = (
     r"(?=[0-9_+/=-]*+[A-Za-z])(?=[A-Za-z_+/=-]*+[0-9])[A-Za-z0-9_+/=-]{16,}+(?!@)"
     r"|[A-Z]{2}[0-9]{2}(?:[\x20][A-Z0-9]{4}){3,7}+(?:[\x20][A-Z0-9]{1,3}(?![A-Z0-9]))?+"
     r"|[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
-    rf"|(?:{'|'.join(GIVEN_NAMES)})[\x20]{_NAME}"
-    rf"|(?<=(?<!\p{{L}})(?:{'|'.join(TITLES)})\.?[\x20]){_NAME})")
+    rf"|(?=\p{{Lu}})(?:(?:{'|'.join(GIVEN_NAMES)})[\x20]{_NAME}"
+    rf"|(?<=(?<!\p{{L}})(?:{'|'.join(TITLES)})\.?[\x20]){_NAME}))")
 
 
 def _digits(hit: Column) -> Column:
@@ -70,7 +70,10 @@ CHECKS = {
 
 def matches(text: Column, pattern: str) -> Column:
     """Array of (gap, hit): the text cut at every match of ``pattern``; the
-    last entry has the rest and no hit. Null if nothing matches."""
+    last entry has the rest and no hit. Null if nothing matches. Texts without
+    an @ are not searched for email addresses."""
+    if pattern == PATTERNS["email"]:
+        text = F.when(text.contains("@"), text)
     return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda hits: F.when(F.size(hits) > 0, F.zip_with(
         F.split(text, pattern, -1), hits, lambda gap, hit: F.struct(gap.alias("gap"), hit.alias("hit")))))
 
