@@ -142,5 +142,5 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
 def write_table(df: DataFrame, path: str, partition: str | None = None) -> DataFrame:
     """Write ``df`` to the new folder ``path`` and return what was written. An
     existing folder is an error, never replaced."""
-    df.write.parquet(path, partitionBy=partition)
+    df.write.parquet(path, partitionBy=partition, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
