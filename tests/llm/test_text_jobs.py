@@ -276,3 +276,15 @@ def test_pipeline(spark, data_root):
     import corpus_pipeline
     packed = corpus_pipeline.run(spark, os.path.join(data_root, "sf0.001"))
     assert packed.count() > 0 and len(corpus_pipeline.STAGES) == 5
+
+
+def test_one_row_stays_of_near_copies_with_repeated_and_null_ids(spark):
+    import corpus_pipeline
+    r = random.Random(3)
+    a, b, c, d, e = (" ".join(f"w{r.randrange(5000)}" for _ in range(60)) for _ in range(5))
+    # Made-up documents: landed twice, copied under a null id, only under null ids, and two texts under one id.
+    rows = [(1, a), (1, a), (None, a), (7, a), (None, b), (None, b), (4, c), (4, d), (None, e), (3, e)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert collections.Counter(map(tuple, kept.collect())) == collections.Counter([(1, a), (None, b), (4, c), (4, d), (3, e)])
