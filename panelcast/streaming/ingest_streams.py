@@ -18,7 +18,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from panelcast.operators import ingest
 from panelcast.operators.requests import VALIDATED_COLUMNS, validate_requests
-from panelcast.streaming.store import KeyedStore
+from panelcast.streaming.panel_refresh import refresh_panel
+from panelcast.streaming.store import BUCKET, KeyedStore, VersionedParts
 
 PRICE_STORE = T.StructType([
     T.StructField("symbol", T.StringType()), T.StructField("month", T.DateType()),
@@ -49,6 +50,7 @@ DOWNLOAD_STATUS = T.StructType([
     T.StructField("series_code", T.StringType()), T.StructField("parse_mode", T.StringType()),
     T.StructField("lines", T.LongType()), T.StructField("bad_lines", T.LongType()),
 ])
+CHANGED_SERIES = T.StructType([T.StructField("series_code", T.StringType()), T.StructField("region_code", T.StringType())])
 RATIO_STORE = T.StructType([
     T.StructField("symbol", T.StringType()), T.StructField("metric", T.StringType()),
     T.StructField("date", T.DateType()), T.StructField("value", T.DoubleType()),
@@ -128,6 +130,12 @@ def indicator_stores(spark: SparkSession, root: str) -> tuple[KeyedStore, KeyedS
     return candidates, status, lines
 
 
+def pending_series(spark: SparkSession, root: str) -> VersionedParts:
+    """Series with new lines that no finished panel refresh has used yet: at
+    most one row per series of the catalog, in one part."""
+    return VersionedParts(spark, os.path.join(root, "indicator_pending"), CHANGED_SERIES, BUCKET)
+
+
 def merge_indicator_lines(spark: SparkSession, root: str, indicator_obs: DataFrame,
                           indicator_series: DataFrame) -> DataFrame:
     """Fold landed indicator lines into the candidate and download stores.
@@ -136,12 +144,18 @@ def merge_indicator_lines(spark: SparkSession, root: str, indicator_obs: DataFra
     is kept as a candidate of its download, and each download's line and
     bad-line counts are kept beside it, so a strict download is dropped from
     the curated view as soon as any of its bad lines has arrived. Returns
-    (series_code, region_code) of the series that got new lines.
+    (series_code, region_code) of the series that got new lines since the last
+    finished ``refresh_indicator_panel``. They are noted before any line is
+    merged, so a replay after a stop still returns them.
     """
     candidates, status, lines = indicator_stores(spark, root)
     parsed = ingest.indicator_lines(indicator_obs, indicator_series)
     changed = (parsed.join(lines.read(), ["source_file", "loaded_at", "line_no"], "left_anti")
                .select("series_code", "region_code").distinct())
+    pending = pending_series(spark, root)
+    new = changed.subtract(pending.read())
+    if not new.isEmpty():
+        pending.replace([0], pending.read().unionByName(new).withColumn(BUCKET, F.lit(0)))
     lines.merge(parsed.select("source_file", "loaded_at", "line_no", "bad"))
     rows = (parsed.filter(F.col("parsed_date").isNotNull())
             .select("series_code", ingest.month_end("parsed_date").alias("month"), "source_file",
@@ -154,7 +168,19 @@ def merge_indicator_lines(spark: SparkSession, root: str, indicator_obs: DataFra
         F.count_distinct("line_no").alias("lines"),
         F.count_distinct(F.when(F.col("bad"), F.col("line_no"))).alias("bad_lines"))
     status.merge(downloads.join(counts, ["source_file", "loaded_at"]))
-    return changed
+    return pending.read()
+
+
+def refresh_indicator_panel(spark: SparkSession, root: str, path: str) -> list[str]:
+    """Refresh the panel at ``path`` for every region with pending series. They
+    stop being pending only once the new panel is in place, so a refresh that
+    stops before is made up for by the next. Returns the refreshed regions."""
+    pending = pending_series(spark, root)
+    used = pending.read()
+    regions = refresh_panel(spark, path, curated_indicator_table(spark, root), used)
+    if regions:
+        pending.replace([0], pending.read().subtract(used).withColumn(BUCKET, F.lit(0)))
+    return regions
 
 
 def curated_indicator_table(spark: SparkSession, root: str) -> DataFrame:

@@ -6,11 +6,14 @@ import os
 import tempfile
 
 import pandas as pd
+import pytest
 
 from panelcast.operators import ingest
 from panelcast.plans import stream_jobs
 from panelcast.sources import tables
 from panelcast.streaming import ingest_streams as st
+from panelcast.streaming.panel_refresh import read_panel
+from panelcast.streaming.store import VersionedParts
 
 
 def ts(s):
@@ -78,6 +81,41 @@ def test_strict_download_retracted_when_bad_line_arrives_later(spark):
     assert frame(st.curated_indicator_table(spark, root)).equals(frame(batch))
 
 
+def test_replay_after_a_stop_refreshes_the_panel(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="state-")
+    panel = os.path.join(root, "panel")
+    catalog = spark.createDataFrame([(f"{r}_cpi_value", r, "cpi_value", "monthly", "last", "B", "strict", None, f"{r}/CPI_data.csv")
+                                     for r in "RS"], tables.INDICATOR_SERIES)
+
+    def batch(regions, loaded, value):
+        return spark.createDataFrame([(f"{r}/CPI_data.csv", ts(loaded), 2, None, "2024-01-31", value) for r in regions], tables.INDICATOR_OBS)
+
+    def values():
+        return {r.region_code: r.cpi_value for r in read_panel(spark, panel).collect()}
+
+    def stop(*_):
+        raise RuntimeError("stopped for the test")
+
+    st.merge_indicator_lines(spark, root, batch("RS", "2024-02-01 00:00:00", "1.0"), catalog)
+    assert st.refresh_indicator_panel(spark, root, panel) == ["R", "S"]
+    newer = batch("R", "2024-03-01 00:00:00", "2.0")
+    # Once between the merges of one batch, once between the merges and the panel.
+    with monkeypatch.context() as m:
+        m.setattr(st.ingest, "month_end", stop)
+        with pytest.raises(RuntimeError):
+            st.merge_indicator_lines(spark, root, newer, catalog)
+    st.merge_indicator_lines(spark, root, newer, catalog)
+    with monkeypatch.context() as m:
+        m.setattr(VersionedParts, "_switch", stop)
+        with pytest.raises(RuntimeError):
+            st.refresh_indicator_panel(spark, root, panel)
+    assert values() == {"R": 1.0, "S": 1.0}
+    changed = st.merge_indicator_lines(spark, root, newer, catalog)
+    assert [r.region_code for r in changed.collect()] == ["R"]
+    assert st.refresh_indicator_panel(spark, root, panel) == ["R"] and values() == {"R": 2.0, "S": 1.0}
+    assert st.refresh_indicator_panel(spark, root, panel) == []
+
+
 def test_replayed_batch_changes_nothing(spark, sf0001):
     root = tempfile.mkdtemp(prefix="state-")
     rows = tables.read_table(spark, sf0001, "ratio_obs")
