@@ -37,15 +37,32 @@ GIVEN_NAMES = ["Anna", "Maria", "Peter", "Thomas", "Michael", "John", "James", "
 TITLES = ["Mr", "Mrs", "Ms", "Dr", "Prof", "Herr", "Frau", "Mme", "Sr", "Sra"]
 KEY_NAMES = ["token", "secret", "password", "passwd", "pwd", "api_key", "apikey", "access_key", "auth", "bearer", "ssn", "iban",
              "account", "passport"]
+# Words before a person's name, and capitalised words that no person is called.
+NAME_CUES = ["name is", "named", "contact", "dear", "signed"]
+NO_NAMES = ["Us", "Our", "Your", "The", "Sir", "Madam", "Team", "Support", "Service", "Services", "Customer", "Customers", "Manager",
+            "Department", "Office", "University", "Institute", "College", "School", "Press", "Group", "Company", "Bank", "Sales", "Center",
+            "Centre", "Committee", "Council", "Ministry", "Agency", "Editor", "Editors", "Reader", "Readers", "Information", "Street",
+            "New", "North", "South", "United", "States"]
+_NO_NAME = rf"^\D*\b({'|'.join(NO_NAMES)})\b\D*$"
+_KEY = rf"(?i:{'|'.join(KEY_NAMES)})"
+# From a key name to its value: password: x, "password": "x", password = x, password is x.
+_TO_VALUE = r"[\"']?(?:\s{0,2}(?:[:=]{1,2}>?|\x20is)\s{0,2}|\x20)[\"']?"
+_GROUPS = r"[A-Z]{2}[0-9]{2}(?:[\x20][A-Z0-9]{4}){3,7}+(?:[\x20][A-Z0-9]{1,3}(?![A-Z0-9]))?+|[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
+_VALUE = r"(?:[A-Za-z0-9_+/=!?#$%&*@-]|\.(?=[A-Za-z0-9]))"
 _NAME = r"\p{Lu}\p{Ll}++(?:[\x20]\p{Lu}\p{Ll}++){0,2}+"
-# What may be a name, a key or an account number.
+# What may be a name, a key or an account number. Values of key names may be
+# short; one joined to its key name by = is taken without it.
 CANDIDATE = (
     r"(?<![\p{L}0-9_+/=@.-])(?:"
-    r"(?=[0-9_+/=-]*+[A-Za-z])(?=[A-Za-z_+/=-]*+[0-9])[A-Za-z0-9_+/=-]{16,}+(?!@)"
-    r"|[A-Z]{2}[0-9]{2}(?:[\x20][A-Z0-9]{4}){3,7}+(?:[\x20][A-Z0-9]{1,3}(?![A-Z0-9]))?+"
-    r"|[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
+    r"(?=[0-9_+/=-]*+[A-Za-z])(?=[A-Za-z_+/=-]*+[0-9])"
+    rf"(?![A-Za-z0-9_-]{{0,32}}{_KEY}=[A-Za-z0-9_+/-]{{1,15}}+(?![A-Za-z0-9_+/=-]))[A-Za-z0-9_+/=-]{{16,}}+(?!@)"
+    rf"|{_GROUPS}"
     rf"|(?=\p{{Lu}})(?:(?:{'|'.join(GIVEN_NAMES)})[\x20]{_NAME}"
-    rf"|(?<=(?<!\p{{L}})(?:{'|'.join(TITLES)})\.?[\x20]){_NAME}))")
+    rf"|(?<=(?<!\p{{L}})(?:{'|'.join(TITLES)})\.?[\x20]){_NAME}"
+    rf"|(?=\p{{Lu}}\p{{Ll}}++[\x20]\p{{Lu}}\p{{Ll}})(?<=(?<!\p{{L}})(?:(?i:{'|'.join(NAME_CUES)})|by)[.:,]?\s{{1,2}}){_NAME}))"
+    rf"|(?<=[\s:=>\"'])(?=[^\s0-9]{{0,64}}+[0-9])(?<={_KEY}{_TO_VALUE})(?:{_GROUPS}"
+    rf"|(?<!\+)[0-9]{{6,12}}+(?!{_VALUE})"
+    rf"|(?=[^\sA-Za-z]*+[A-Za-z])(?![^\s@]++@[A-Za-z0-9-]++\.[A-Za-z])(?={_VALUE}{{0,64}}[0-9]){_VALUE}{{4,}}+)")
 
 
 def _digits(hit: Column) -> Column:
@@ -113,10 +130,12 @@ def votes(m: Column) -> dict[str, Column]:
     """Each labeler's vote on a candidate: 1 private, -1 not, 0 abstains."""
     hit, cue = m.hit, _cue(m)
     shape = (F.when(hit.rlike(r"^[0-9a-fA-F]{32,}$|^[0-9]{3}-[0-9]{2}-[0-9]{4}$|^[A-Z]{2}[0-9]{2}( [A-Z0-9]{4}){3}|^(sk|pk|ghp|AKIA)[_-]?[A-Za-z0-9]{12,}"), 1)
-             .when(hit.rlike(r"^[A-Za-z]+([-_/=+]+[A-Za-z]*[0-9]{0,4})+$"), -1).otherwise(0))
+             .when(hit.rlike(rf"^[A-Za-z]+([-_/=+]+[A-Za-z]*[0-9]{{0,4}})+$|{_NO_NAME}"), -1).otherwise(0))
     listed = (F.when(hit.rlike(rf"^({'|'.join(GIVEN_NAMES)}) "), 1)
-              .when(cue.rlike(rf"({'|'.join(KEY_NAMES)})[^a-z0-9]{{0,6}}$"), 1).otherwise(0))
-    context = (F.when(cue.rlike(r"[=:][\x20]*[\"']?$|\b(name is|named|contact|dear|signed|by|mr|mrs|ms|dr|prof|herr|frau|mme|sra?)\.?[\x20]$"), 1)
+              .when(hit.rlike(_NO_NAME), -1)
+             .when(cue.rlike(rf"({'|'.join(KEY_NAMES)})( is)?[^a-z0-9]{{0,6}}$"), 1).otherwise(0))
+    context = (F.when(cue.rlike(r"[=:][\x20]*[\"']?$"
+                         rf"|\b({'|'.join(NAME_CUES)}|by)[.:,]?\s{{1,2}}$|\b(mr|mrs|ms|dr|prof|herr|frau|mme|sra?)\.?[\x20]$"), 1)
                .when(cue.rlike(r"(https?:|www|/|#)[^\x20]*$"), -1).otherwise(0))
     n_digits = F.length(_digits(hit))
     mixed = (F.when(hit.contains(" ") & (n_digits == 0), 0)
@@ -132,7 +151,8 @@ def features(m: Column) -> dict[str, Column]:
             .when(hit.contains(" "), "groups").when(hit.rlike("[-_/=+]"), "joined").otherwise("mixed"))
     before = (F.when(cue.rlike(r"[=:][\x20]*[\"']?$"), "assigned").when(cue.rlike(r"[a-z]\.?[\x20]$"), "word")
               .when(cue.rlike(r"[/#?&]$"), "address").otherwise("other"))
-    known = F.when(cue.rlike("|".join(KEY_NAMES)), "key").otherwise("none")
+    known = (F.when(hit.rlike(_NO_NAME), "no name")
+             .when(cue.rlike("|".join(KEY_NAMES)), "key").otherwise("none"))
     size = F.least(F.floor(F.length(hit) / 8), F.lit(6)).cast("string")
     return {"form": form, **{name: F.concat_ws("/", form, value) for name, value in (("before", before), ("known", known), ("size", size))}}
 

@@ -111,6 +111,19 @@ def test_private_spans_by_weak_supervision(spark):
     assert masked[2] == "Write to Mrs. <name> today."
 
 
+def test_names_and_short_secrets_by_the_words_before_them(spark):
+    # Made-up names and passwords.
+    private = {
+        "Contact: Kevin Miller for help.": "Contact: <name> for help.", "Dear Kevin Miller, hello.": "Dear <name>, hello.",
+        "Signed,\nOlga Petrova": "Signed,\n<name>", "My name is Kevin Miller.": "My name is <name>.",
+        "password: Sommer2024.": "password: <secret>.", "db_password=Sommer2024 there": "db_password=<secret> there",
+        '{"pwd": "p@ssw0rd"}': '{"pwd": "<secret>"}', "The password is hunter22 now": "The password is <secret> now"}
+    public = ["Contact Customer Service today.", "Dear Sir, the token economy of 2021 grew.", "Use auth/v1beta2 and OAuth 2.0 here."]
+    df = spark.createDataFrame(list(enumerate([*private, *public])), "doc_id long, text string")
+    masked = {r.doc_id: r.text for r in private_spans.mask_private(df, private_spans.train(df)).collect()}
+    assert [masked[i] for i in range(len(masked))] == [*private.values(), *public]
+
+
 def test_byte_pairs_equal_the_library_and_decode(docs, rows):
     ranks = byte_pairs.default_ranks()
     pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
