@@ -1,8 +1,9 @@
 """Line-first cleaning of documents.
 
 Every line is judged by itself: its punctuation, whether it reads like
-navigation, and whether it is boilerplate. Failing lines are removed, and a
-document that loses too much of its text is rejected as a whole.
+navigation, and whether it is boilerplate. Menus with one link per line are
+known by their neighbours. Failing lines are removed, and a document that
+loses too much of its text is rejected as a whole.
 """
 
 from __future__ import annotations
@@ -19,6 +20,15 @@ BOILERPLATE = ["all rights reserved", "privacy policy", "cookie policy", "use co
                "share this", "licensed under", "released under the", "this work is licensed", "skip to content",
                "mentions légales", "tous droits réservés", "alle rechte vorbehalten", "todos los derechos reservados"]
 SYMBOLS = r"[#*$%&|<>]"
+# A line of one to five words that starts with a letter and has no punctuation.
+_SHORT = (r"[\x20\t]*+\p{L}[\p{L}\p{M}\p{N}'’&/-]*+(?:[\x20\t]++[\p{L}\p{N}&/-][\p{L}\p{M}\p{N}'’&/-]*+){0,4}+[\x20\t\r]*+")
+_EMPTY = r"(?:[\x20\t\r]*+\n)"
+_SHORT_LINE = rf"{_SHORT}(?:\n{_EMPTY}*+|\z)"
+# One or two short lines that stand by themselves before text are headings.
+_HEADINGS = rf"(?<=\n[\x20\t\r]{{0,9}}\n)(?:{_SHORT}\n{_EMPTY}++){{1,2}}+(?!{_SHORT_LINE})[\x20\t]*+\S"
+# Five short lines or more are a menu, unless words and a colon lead up to them.
+MENU = (rf"(:(?<=\S[\x20]\S{{1,40}}[\x20]\S{{1,40}}:)[\x20\t\r]*+\n{_EMPTY}*+(?:{_SHORT_LINE})*+)"
+        rf"|(?<![^\n])(?:(?!{_HEADINGS}){_SHORT_LINE}){{5,}}+")
 
 
 def line_fails(line: Column) -> Column:
@@ -39,6 +49,11 @@ def line_fails(line: Column) -> Column:
     return (marks * 10 > F.length(line)) | (shouts * 3 >= n_words) | plain | (links * 4 >= n_words) | stock
 
 
+def _lines(text: Column) -> Column:
+    """The lines of ``text`` that have words."""
+    return F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+
+
 def repeated_words(found: Column) -> Column:
     """Number of words lying in windows of ``WINDOW`` words that occur twice
     or more in the array ``found``, first occurrences included."""
@@ -72,14 +87,14 @@ def clean_lines(docs: DataFrame, most_lost: float = 0.5, id_column: str = "doc_i
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+    lines = _lines(text)
 
     def measures(w: Column) -> Column:
         return F.struct(F.size(w).cast("long").alias("n_words"), F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
                         repeated_words(w).alias("n_repeat_words"))
 
     def verdict(found: Column) -> Column:
-        good = F.filter(found, lambda line: ~line_fails(line))
+        good = F.filter(_lines(F.regexp_replace(text, MENU, "$1")), lambda line: ~line_fails(line))
         return let(good, lambda g: F.struct(
             F.array_join(g, "\n").alias("clean_text"), (F.size(found) - F.size(F.array_distinct(found))).cast("long").alias("n_dup_lines"),
             F.length(F.regexp_replace(F.array_join(g, ""), SPACES, "")).alias("good_chars")))

@@ -82,6 +82,17 @@ def test_line_rules(spark):
     assert found[1].clean_text == good
 
 
+def test_menus_of_one_link_per_line(spark):
+    menu = "\n".join(["Home", "About us", "Products", "Our team", "Careers", "News & Events", "Press", "Contact", "Help", "Log out"] * 2)
+    text = ("Baking bread\n\nWhat you need\n\nA simple loaf takes little more than an hour, most of it waiting.\n"
+            "Put these on the table:\nflour\nwater\nyeast\nsalt\nolive oil\nbaking paper\n"
+            "Method\n- mix\n- knead\n- wait\n- shape\n- bake\n  Let the loaf cool before you cut it.")
+    rows = enumerate([menu, text, f"{menu}\n\n{text}", menu.replace("\n", "\r\n\r\n")])
+    found = by_id(line_cleaning.clean_lines(spark.createDataFrame(list(rows), "doc_id long, text string")))
+    assert [found[i].clean_text for i in range(4)] == ["", text.replace("\n\n", "\n"), text.replace("\n\n", "\n"), ""]
+    assert found[1].kept and not found[0].kept and not found[3].kept
+
+
 PRIVATE = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
            "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
 
