@@ -136,6 +136,20 @@ def test_additive_recovers_trend_and_regressor():
     assert (lo <= yhat).all() and (yhat <= hi).all()
 
 
+def test_additive_fit_is_at_its_optimum():
+    rng = np.random.default_rng(1)
+    days = additive._days(pd.date_range("2000-01-31", periods=240, freq="ME"))
+    x = rng.normal(size=(240, 3)).cumsum(axis=0)
+    y = 5 + 0.1 * rng.normal(size=240).cumsum()
+    fit = additive.fit_additive(days, y, x)
+    ys, A = y / fit.y_scale, fit.design(days, x)
+    precision = np.r_[np.full(2, additive.TREND_PRIOR ** -2.0),
+                      1 / (additive.CHANGEPOINT_PRIOR * np.maximum(np.abs(fit.coef[2:27]), 1e-4)),
+                      np.full(20, additive.SEASON_PRIOR ** -2.0), np.full(3, additive.REGRESSOR_PRIOR ** -2.0)]
+    best = np.linalg.solve(A.T @ A / fit.sigma ** 2 + np.diag(precision), A.T @ ys / fit.sigma ** 2)
+    assert fit.converged and np.abs(best - fit.coef).max() < 1e-6
+
+
 def test_additive_forecast_laws(spark):
     rng = np.random.default_rng(8)
     dates = month_ends(48)
