@@ -8,8 +8,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm import (byte_pairs, line_cleaning, main_text, passage_quality, phrase_fingerprints, private_spans,
-                           repeated_passages, sequence_packing, shard_balance, simhash_trie)
+from panelcast.llm import (byte_pairs, collocations, cross_parsing, filter_audit, line_cleaning, main_text, passage_quality,
+                           phrase_fingerprints, private_spans, repeated_passages, sequence_packing, shard_balance, simhash_trie)
 from panelcast.llm.columns import SPACES
 
 
@@ -83,3 +83,20 @@ def repeated_passage_digests(spark: SparkSession, folder: str) -> DataFrame:
     kept = repeated_passages.remove_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
     trimmed = F.regexp_replace(F.coalesce("text", F.lit("")), rf"^{SPACES}|{SPACES}\z", "")
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.regexp_replace(trimmed, SPACES, " "), 256).alias("kept_sha256"))
+
+
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document by cross-parsing, learned from three quarters of them."""
+    docs = _table(spark, folder, "documents")
+    found = cross_parsing.with_language(docs.select("doc_id", "text"), cross_parsing.train(docs))
+    return found.select("doc_id", cross_parsing.held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
+
+
+def ranked_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest phrases of two and three words per language."""
+    return collocations.collocations(_table(spark, folder, "documents"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove, in every order, per language."""
+    return filter_audit.interactions(filter_audit.failed_filters(_table(spark, folder, "documents")), _table(spark, folder, "labels"))
