@@ -14,7 +14,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.operators import audits, correlation, ingest, panel, profile, ratios, requests, returns
+from panelcast.operators import as_of, audits, correlation, ingest, panel, profile, ratios, requests, returns
 from panelcast.plans.session import materialize, scratch_path, write_table
 from panelcast.sources.tables import Tables
 
@@ -308,3 +308,13 @@ def request_ratio_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     """Chosen and compared entities' ratio series per ratio request."""
     t = Tables(spark, base_dir)
     return requests.request_ratio_comparison(validated_requests(t), curated_ratios(t))
+
+
+def request_time_frame(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The modelling frame each valid request would have seen when it was made,
+    so that its forecast can be reproduced in spite of later downloads."""
+    t = Tables(spark, base_dir)
+    asked = validated_requests(t).filter("status = 'ok'").select("request_id", "symbol").join(
+        t.forecast_requests.select("request_id", "requested_at"), "request_id")
+    return as_of.frames_as_of(asked, ingest.good_price_rows(t.quote_rows),
+                              ingest.accepted_indicator_rows(t.indicator_obs, t.indicator_series), t.entities)
