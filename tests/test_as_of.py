@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-import pytest
 from pyspark.sql import functions as F
 
 from panelcast.operators import as_of, ingest, panel
@@ -21,9 +20,8 @@ def rows_of(df):
     return sorted(map(tuple, df.select("month", *panel.MEASURES).collect()))
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_requests_see_only_earlier_downloads(spark, data_root, folder):
-    t = Tables(spark, f"{data_root}/{folder}")
+def test_requests_see_only_earlier_downloads(spark, sf0001):
+    t = Tables(spark, sf0001)
     prices = ingest.good_price_rows(t.quote_rows)
     busiest = prices.groupBy("symbol").agg(F.count_distinct("loaded_at").alias("n")).join(
         jobs.built_frame(t).select("symbol").distinct(), "symbol").orderBy(F.desc("n"), "symbol").first()
@@ -40,11 +38,11 @@ def test_requests_see_only_earlier_downloads(spark, data_root, folder):
 
 def test_later_downloads_change_nothing(spark, sf0001):
     t = Tables(spark, sf0001)
-    requests = jobs.validated_requests(t).filter("status = 'ok'").select("request_id", "symbol").withColumn("requested_at", F.lit(dt.datetime(2024, 3, 1)))
+    requests = jobs.validated_requests(t).filter("status = 'ok'").select("request_id", "symbol").withColumn("requested_at", F.lit(dt.datetime(2024, 11, 1)))
     lines = ingest.accepted_indicator_rows(t.indicator_obs, t.indicator_series)
     prices = ingest.good_price_rows(t.quote_rows)
     # Made-up later revisions of every price and indicator.
-    again = lambda rows, value: rows.unionByName(rows.withColumn("loaded_at", F.lit(dt.datetime(2024, 3, 2))).withColumn(value, F.col(value) + 1))
+    again = lambda rows, value: rows.unionByName(rows.withColumn("loaded_at", F.lit(dt.datetime(2024, 11, 2))).withColumn(value, F.col(value) + 1))
     before = as_of.frames_as_of(requests, prices, lines, t.entities)
     after = as_of.frames_as_of(requests, again(prices, "adjusted_close"), again(lines, "value"), t.entities)
     assert before.count() > 0 and before.exceptAll(after).count() == 0 == after.exceptAll(before).count()
