@@ -1,6 +1,7 @@
 """Model jobs on seeded series with known structure."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 import pandas as pd
 
@@ -91,11 +92,54 @@ def test_sarimax_recovers_seasonal_ar_term_and_counts_parameters():
     assert np.isclose(res[grid.index((0, 0, 0, 1, 0, 0, 12))]["params"][1], least_squares, atol=1e-4)
     assert abs(least_squares - 0.8) < 0.15
     for order, r in zip(grid, res):
-        if r["status"] == "ok":
+        if r["status"] == "ok" and not order[2] and not order[5]:  # no MA terms: the shocks are the residuals
             k = (r["aic"] - (300 - 26) * (np.log(2 * np.pi * r["sigma2"]) + 1)) / 2
             assert round(k, 6) == order[0] + order[2] + order[3] + order[5] + 1
 
 
+def made_up_series(seed, n=60):
+    rng = np.random.default_rng(seed)
+    x = rng.normal(size=(n, 2)).cumsum(axis=0)
+    return rng.normal(size=n).cumsum() + x @ [0.5, -0.2] + 3 * np.sin(np.arange(n) * np.pi / 2), x
+
+
+def test_sarimax_likelihood_equals_that_of_the_covariance_matrix():
+    y, x = made_up_series(4)
+    s, data = 4, np.column_stack(made_up_series(4))
+    grid = sarimax.candidate_grid(s)
+    for order, fit in zip(grid, sarimax.fit_orders(y, x, grid)):
+        p, d, q, sp, sd, sq, _ = order
+        phi, seasonal_phi, theta, seasonal_theta = fit["params"]
+        lag = lambda c, k: np.concatenate([[1.0], np.zeros(k - 1), [c]])
+        ar = np.convolve(np.convolve(lag(-phi * p, 1), lag(-seasonal_phi * sp, s)), np.convolve(lag(-1.0 * d, 1), lag(-1.0 * sd, s)))
+        ma = np.convolve(lag(theta * q, 1), lag(seasonal_theta * sq, s))
+        n = len(y) - (2 + 2 * s)
+        w = np.array([[ar @ column[t - np.arange(len(ar))] for column in data.T] for t in range(len(y) - n, len(y))])
+        auto = np.concatenate([[ma[k:] @ ma[:len(ma) - k] for k in range(len(ma))], np.zeros(n)])
+        cov = auto[np.abs(np.subtract.outer(np.arange(n), np.arange(n)))]
+        inverse = np.linalg.inv(cov)
+        beta = np.linalg.solve(w[:, 1:].T @ inverse @ w[:, 1:], w[:, 1:].T @ inverse @ w[:, 0])
+        e = w[:, 0] - w[:, 1:] @ beta
+        loglik = -0.5 * (n * np.log(2 * np.pi * (e @ inverse @ e) / n) + n + np.linalg.slogdet(cov)[1])
+        assert fit["aic"] == pytest.approx(-2 * loglik + 2 * (p + q + sp + sq + 3), abs=1e-4)
+
+
+def test_sarimax_fits_end_by_themselves(monkeypatch):
+    """A higher limit on steps changes nothing, and no order is worse than one it contains."""
+    for seed, s in ((1, 12), (2, 4), (3, 4)):
+        y, x = made_up_series(seed, 40)
+        grid = sarimax.candidate_grid(s)
+        monkeypatch.setattr(sarimax, "MAX_ITER", 10_000)
+        found = sarimax.fit_orders(y, x, grid)
+        monkeypatch.setattr(sarimax, "MAX_ITER", 1_000)
+        assert sarimax.fit_orders(y, x, grid) == found and all(r["status"] == "ok" for r in found)
+        loglik = {g: sum(g[i] for i in (0, 2, 3, 5)) - r["aic"] / 2 for g, r in zip(grid, found)}
+        for g in grid:
+            for i in (0, 2, 3, 5):
+                if g[i]:
+                    assert loglik[g] >= loglik[(*g[:i], 0, *g[i + 1:])] - 1e-3
+
+
 def test_sarimax_fits_and_predicts_a_short_series():
     rng = np.random.default_rng(8)
     y, x = np.cumsum(rng.normal(size=20)), rng.normal(size=(20, 8))
