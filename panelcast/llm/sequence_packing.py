@@ -8,18 +8,20 @@ fits, a new one opens, and beyond the fixed number the fullest closes first.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from array import array
 from collections import defaultdict
+from collections.abc import Callable
 
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from panelcast.llm.token_pieces import PartIds
 from panelcast.plans.session import materialize
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -62,41 +64,53 @@ class OpenSequences:
         return sequence, self.length - free
 
 
-_encoders: dict[int, PartIds] = {}
+# The parts of a text that a byte-level tokenizer merges on their own, in the
+# words of its usual definition but without needless steps back.
+_PARTS = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
+_encoders: dict[int, Callable[[str], bytes]] = {}
 
 
-def _byte_letters() -> dict[int, str]:
-    """The printable character that stands for each byte in a byte-level
-    vocabulary: itself, or for bytes without one the next from 256 on."""
+def _byte_letters() -> dict[str, int]:
+    """Byte by the printable character that stands for it in a byte-level
+    vocabulary: its own, or for bytes without one the next from 256 on."""
     shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     hidden = [b for b in range(256) if b not in shown]
-    return {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
-
-
-def _encoder(definition: str) -> PartIds:
-    """Part ids by the given tokenizer definition, kept by the worker process."""
+    return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
+
+
+def merge_ranks(definition: str) -> dict[bytes, int] | None:
+    """Token bytes and ids, if the tokenizer is a plain byte-level BPE whose ids
+    follow the order of its merges, so that ids alone tell what to merge."""
+    parsed = json.loads(definition)
+    model, split = parsed["model"], parsed.get("pre_tokenizer") or {}
+    plain = (model["type"] == "BPE" and split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space")
+             and not parsed.get("normalizer") and not any(model.get(k) for k in ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")))
+    if not plain:
+        return None
+    letters = _byte_letters()
+    merged = ["".join(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
+    ids = [model["vocab"].get(token) for token in [*letters, *merged]]
+    if None in ids or ids[256:] != sorted(set(ids[256:])) or ids[256:] and max(ids[:256]) > ids[256]:
+        return None
+    return {bytes(letters[c] for c in token): i for token, i in zip([*letters, *merged], ids)}
+
+
+def _encoder(definition: str) -> Callable[[str], bytes]:
+    """Packed ids (little-endian uint32) of a text by the given tokenizer
+    definition; kept by the worker process."""
     key = zlib.crc32(definition.encode())
     if key not in _encoders:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.encode_special_tokens = True
-        merge, letters = tokenizer.model.tokenize, _byte_letters()
-
-        def encode(text: str) -> bytes:
-            # A space and letters are one word to merge, and marks after them
-            # another, so the model gets them without the tokenizer's other steps.
-            word = text.rstrip(".,")
-            if text[0] == " " and word[1:].isalpha():
-                tail = text[len(word):]
-                if tail:
-                    return parts[word[1:]] + (tails.get(tail) or tails.setdefault(tail, encode(tail)))
-                return array("I", [t.id for t in merge(word.encode().decode("latin-1").translate(letters))]).tobytes()
-            return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-
-        tails: dict[str, bytes] = {}
-        parts = PartIds(encode)
+        ranks = merge_ranks(definition)
+        if ranks:
+            encoding = tiktoken.Encoding(f"definition {key}", pat_str=_PARTS, mergeable_ranks=ranks, special_tokens={})
+            encode = lambda text: encoding.encode_to_numpy(text, disallowed_special=()).tobytes()
+        else:
+            os.environ["TOKENIZERS_PARALLELISM"] = "false"
+            tokenizer = Tokenizer.from_str(definition)
+            tokenizer.encode_special_tokens = True
+            encode = lambda text: array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         _encoders.clear()
-        _encoders[key] = parts
+        _encoders[key] = encode
     return _encoders[key]
 
 
@@ -110,12 +124,12 @@ def cut(n_ids: int, length: int) -> list[int]:
 
 def token_pieces(docs: DataFrame, definition: str, length: int, end_id: int, id_column: str, text_column: str) -> DataFrame:
     def run(batches):
-        encoder = _encoder(definition)
+        encode = _encoder(definition)
         end = end_id.to_bytes(4, "little")
         for batch in batches:
             out = ([], [], [], [], [])
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                ids = encoder.ids(text.as_py() or "") + end
+                ids = encode(text.as_py() or "") + end
                 start = 0
                 for piece, size in enumerate(cut(len(ids) // 4, length)):
                     for column, value in zip(out, (doc_id, piece, start, size, zlib.crc32(ids[4 * start:4 * (start + size)]))):

@@ -3,6 +3,7 @@ with nulls, repeated rows, empty tables and clashing extra columns."""
 
 import collections
 import hashlib
+import json
 import os
 import random
 import re
@@ -160,6 +161,20 @@ def test_packing(docs, rows):
         assert [zlib.crc32(ids[4 * s:4 * (s + n)]) for s, n in zip(own.start, own.length)] == own.ids_crc32.tolist()
 
 
+def test_merge_ranks_give_the_tokenizers_ids():
+    definition = sequence_packing.tokenizer_definition()
+    library, encode = Tokenizer.from_str(definition), sequence_packing._encoder(definition)
+    library.encode_special_tokens = True
+    r, bits = random.Random(9), ["a", "the", "'s", "'S", " ", "  ", "\n", "\r\n", "\t", "\xa0", "é", "日本", "😀", "١٢", "12", "½", "<|endoftext|>", "...", "_", "\x85"]
+    for _ in range(2000):
+        text = "".join(r.choices(bits, k=r.randrange(12)))
+        assert encode(text) == np.array(library.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+    other = json.loads(definition)
+    other["pre_tokenizer"]["add_prefix_space"] = True
+    assert sequence_packing.merge_ranks(json.dumps(other)) is None
+    assert sequence_packing._encoder(json.dumps(other))("a b") == np.array(library.encode(" a b").ids, dtype="<u4").tobytes()
+
+
 def test_fullest_open_sequence_closes_first():
     open_ = sequence_packing.OpenSequences(10, most_open=2)
     assert [open_.place(n) for n in (4, 7, 9, 1, 6)] == [(0, 0), (1, 0), (2, 0), (1, 7), (0, 4)]
@@ -174,6 +189,9 @@ def test_shards(docs, rows):
         groups[text or ""].add(r.shard)
         loads[r.shard] += r.size
         slots[r.shard].append(r.slot)
+    # Shards differ by less than the largest group of equal texts.
+    largest = max(sum(len((t or "").encode()) + 1 for _, t in rows if (t or "") == text) for text in groups)
+    assert max(loads.values()) - min(loads.values()) <= largest and len(loads) == 3
     assert all(len(g) == 1 for g in groups.values()) and all(sorted(s) == list(range(len(s))) for s in slots.values())
     assert shard_balance.least_loaded([(0, 5), (1, 4), (2, 3), (3, 3), (4, 3)], 2) == {0: 0, 1: 1, 2: 1, 3: 0, 4: 1}
 
