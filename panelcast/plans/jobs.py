@@ -77,9 +77,15 @@ def indicator_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     returns the latter.
     """
     t = Tables(spark, base_dir)
-    root = scratch_path(spark, "indicator_ingest")
-    write_table(ingest.rejected_indicator_downloads(t.indicator_obs, t.indicator_series), os.path.join(root, "rejected_files"))
-    return write_table(curated_indicators(t), os.path.join(root, "indicator_history"))
+    return write_indicator_tables(t.indicator_obs, t.indicator_series)
+
+
+def write_indicator_tables(indicator_obs: DataFrame, indicator_series: DataFrame) -> DataFrame:
+    """Write the rejected strict downloads and the curated indicators of landed
+    lines, wherever they were read from; returns the latter."""
+    root = scratch_path(indicator_obs.sparkSession, "indicator_ingest")
+    write_table(ingest.rejected_indicator_downloads(indicator_obs, indicator_series), os.path.join(root, "rejected_files"))
+    return write_table(ingest.indicator_history(indicator_obs, indicator_series), os.path.join(root, "indicator_history"))
 
 
 def indicator_rejected_files(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -49,6 +49,26 @@ def test_indicator_files_reach_the_curated_table(spark):
     assert [(r.series_code, r.value) for r in rows] == [("RGA_cpi_value", 309.1), ("RGA_cpi_value", 310.2)]
 
 
+def test_paths_are_plain_text(spark):
+    folder = tempfile.mkdtemp(prefix="landing a+b %20 ")
+    # Made-up downloads whose names look escaped, one loaded twice and one of no series.
+    names = ["RG+A/CPI data.csv", "RG%20A/CPI_100%.csv", "RG A/CPI.csv", "RG A/deep/er/é&?.csv"]
+    for i, name in enumerate(names):
+        write(os.path.join(folder, "20240305T101530123456", name), f"date,value\n2024-01-31,{i}.5\n2023-12-31, {i} \n")
+    write(os.path.join(folder, "20240401T000000000001", names[1]), ",date,value\n0,2024-01-31,9\n1,2023-11-30,\n")
+    write(os.path.join(folder, "20240401T000000000001", "RG A/other.csv"), "date,value\n2024-01-31,7\n")
+    write(os.path.join(folder, "notes", names[0]), "date,value\n2024-01-31,7\n")
+    catalog = spark.createDataFrame([(f"s{i}", "RG", "cpi_value", "monthly", "last", "B", "lenient", None, n) for i, n in enumerate(names)],
+                                    SCHEMAS["indicator_series"])
+    early, late = dt.datetime(2024, 3, 5, 10, 15, 30, 123456), dt.datetime(2024, 4, 1, 0, 0, 0, 1)
+    jan, dec, nov = dt.date(2024, 1, 31), dt.date(2023, 12, 31), dt.date(2023, 11, 30)
+    expected = {(f"s{i}", m, v, early) for i in (0, 2, 3) for m, v in ((jan, i + 0.5), (dec, float(i)))}
+    expected |= {("s1", jan, 9.0, late), ("s1", nov, None, late), ("s1", dec, 1.0, early)}
+    for root in (folder, f"{folder}/"):
+        found = ingest.indicator_history(landing.land_indicator_downloads(spark, root), catalog)
+        assert {(r.series_code, r.month, r.value, r.loaded_at) for r in found.collect()} == expected
+
+
 def make_workbook(path, sheets):
     """A minimal spreadsheet file with numeric serial dates (made up for the test)."""
     book = ['<workbook xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main" '
