@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.models import additive, forest, sarimax
-from panelcast.operators import metrics, requests
+from panelcast.operators import metrics, profile, requests
 from panelcast.operators.calendar import future_periods
 from panelcast.operators.panel import INDICATORS, TARGET
 from panelcast.operators.profile import transform_wide
@@ -210,20 +210,42 @@ def ratio_forecast_sarimax(spark: SparkSession, base_dir: str, n_years: int = DE
 
 # -- prediction table and scoring ---------------------------------------------------------
 
+PREDICTION_COLUMNS = ["symbol", "target", "model", "date", "is_future", "y", "yhat", "yhat_lower", "yhat_upper"]
+
+
+def price_predictions(t: Tables, n_years: int = DEFAULT_YEARS, grid=None) -> DataFrame:
+    """Price forecasts of both models in the shape of ``prediction_table``."""
+    additive_rows = price_additive(t, n_years).withColumn("model", F.lit("additive"))
+    rows = additive_rows.unionByName(price_sarimax(t, n_years, grid).withColumn("model", F.lit("sarimax")))
+    return rows.withColumn("target", F.lit("price")).select(*PREDICTION_COLUMNS)
+
+
+def ratio_predictions(t: Tables, n_years: int = DEFAULT_YEARS, grid=None) -> DataFrame:
+    """Ratio forecasts of both models in the shape of ``prediction_table``."""
+    additive_rows = ratio_additive(t, n_years).withColumn("model", F.lit("additive"))
+    rows = additive_rows.unionByName(ratio_sarimax(t, n_years, grid).withColumn("model", F.lit("sarimax")))
+    return rows.withColumnRenamed("metric", "target").select(*PREDICTION_COLUMNS)
+
+
 def prediction_table(t: Tables, n_years: int = DEFAULT_YEARS) -> DataFrame:
     """All forecasts in one shape: symbol, target, model, date, is_future, y,
     yhat, yhat_lower, yhat_upper."""
-    cols = ["symbol", "target", "model", "date", "is_future", "y", "yhat", "yhat_lower", "yhat_upper"]
-    parts = [
-        price_additive(t, n_years).withColumn("target", F.lit("price")).withColumn("model", F.lit("additive")),
-        price_sarimax(t, n_years).withColumn("target", F.lit("price")).withColumn("model", F.lit("sarimax")),
-        ratio_additive(t, n_years).withColumnRenamed("metric", "target").withColumn("model", F.lit("additive")),
-        ratio_sarimax(t, n_years).withColumnRenamed("metric", "target").withColumn("model", F.lit("sarimax")),
-    ]
-    out = parts[0].select(*cols)
-    for p in parts[1:]:
-        out = out.unionByName(p.select(*cols))
-    return out
+    return price_predictions(t, n_years).unionByName(ratio_predictions(t, n_years))
+
+
+def price_transforms(t: Tables) -> DataFrame:
+    """(symbol, target, transform) of the price series."""
+    return (profile.skew_decisions(jobs.built_frame(t), columns=[TARGET])
+            .select("symbol", F.lit("price").alias("target"), "transform"))
+
+
+def ratio_transforms(t: Tables) -> DataFrame:
+    """(symbol, target, transform) of the ratio series."""
+    return jobs.built_ratio_transform(t).select("symbol", F.col("metric").alias("target"), "transform").distinct()
+
+
+def target_transforms(t: Tables) -> DataFrame:
+    return price_transforms(t).unionByName(ratio_transforms(t))
 
 
 def forecast_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -239,12 +261,7 @@ def forecast_interval_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 def forecast_original_scale(spark: SparkSession, base_dir: str) -> DataFrame:
     """Forecasts returned to the original price or ratio scale."""
     t = Tables(spark, base_dir)
-    from panelcast.operators import profile
-    price_t = (profile.skew_decisions(jobs.built_frame(t)).filter(F.col("column_name") == TARGET)
-               .select("symbol", F.lit("price").alias("target"), "transform"))
-    ratio_t = (jobs.built_ratio_transform(t).select("symbol", F.col("metric").alias("target"), "transform")
-               .distinct())
-    return metrics.original_scale(prediction_table(t), price_t.unionByName(ratio_t))
+    return metrics.original_scale(prediction_table(t), target_transforms(t))
 
 
 # -- requests ---------------------------------------------------------------------------------
