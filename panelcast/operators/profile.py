@@ -42,7 +42,7 @@ def skew_decisions(frame: DataFrame, keys: list[str] | None = None,
     """Per key and measure column: non-null count, population skewness and
     the chosen transform ('log', 'sqrt' or 'none')."""
     keys = keys or ["symbol"]
-    columns = columns or MEASURES
+    columns = columns or numeric_columns(frame, keys)
     aggs = []
     for c in columns:
         aggs += [F.count(c).alias(f"n__{c}"), population_skewness(c).alias(f"s__{c}")]
