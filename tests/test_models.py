@@ -239,3 +239,29 @@ def test_scenarios_raise_one_regressor_at_a_time(spark):
         X = np.tile(np.array([0.5, -1.0]) + deviation * raised, (12, 1))
         assert np.allclose(out[out.scenario == name].yhat, fit.predict(days, X)[0])
     assert (out[out.scenario == "held"].effect == 0).all()
+
+
+def test_one_failing_fit_leaves_the_other_series(spark, monkeypatch):
+    dates = month_ends(30)
+    rows = spark.createDataFrame([(s, d, False, float(i % 7 + len(s)), float(i)) for s in ("A", "BB") for i, d in enumerate(dates)],
+                                 "symbol string, date date, is_future boolean, y double, x double")
+    fit, search = additive.fit_additive, sarimax.fit_orders
+
+    def failing(of):
+        def run(a, b, *rest):
+            if min(a if of is search else b) == 2:  # the made-up series BB
+                raise np.linalg.LinAlgError("made up")
+            return of(a, b, *rest)
+        return run
+
+    # Forked workers would import the real functions, so the groups are run here.
+    def here(df, keys, fn, schema, partitions=None):
+        found = [r for _, g in df.toPandas().groupby(keys) if (r := fn(g.reset_index(drop=True))) is not None]
+        return spark.createDataFrame(pd.concat(found).astype(object).where(lambda x: x.notna(), None).values.tolist(), schema)
+
+    for module, name, of in ((additive, "fit_additive", fit), (sarimax, "fit_orders", search)):
+        monkeypatch.setattr(module, name, failing(of))
+        monkeypatch.setattr(module, "fit_per_key", here)
+    assert {r.symbol for r in additive.additive_forecast(rows, ["symbol"], ["x"]).collect()} == {"A"}
+    found = sarimax.order_search(rows.drop("is_future"), ["symbol"], ["x"], 4).toPandas()
+    assert set(found[found.symbol == "BB"].status) == {"failed"} and found[found.best].symbol.tolist() == ["A"]
