@@ -1,8 +1,7 @@
 """Streaming jobs over landed tables.
 
-Each job reads a landed table as a file stream, folds every micro-batch into
-keyed stores with an idempotent merge, checkpoints its progress, and returns
-the current curated table. Run with ``available_now=True`` a job processes
+Each job reads a landed table as a file stream, appends every micro-batch in
+reduced form, checkpoints its progress, and returns the current curated table. Run with ``available_now=True`` a job processes
 everything that has landed and stops, which is how a scheduled run or a
 restart catches up; a long-running deployment uses a processing-time
 trigger instead.
@@ -19,36 +18,41 @@ from panelcast.sources import tables
 from panelcast.streaming import ingest_streams as st
 
 
-def price_stream(spark: SparkSession, base_dir: str, root: str, available_now: bool = True):
+def price_stream(spark: SparkSession, base_dir: str, root: str, available_now: bool = True,
+                 checkpoint: str | None = None):
     source = st.stream_source(spark, base_dir, "quote_rows", tables.QUOTE_ROWS)
     return st.run_stream(source, lambda b, i: st.merge_price_batch(spark, root, b),
-                         os.path.join(root, "_checkpoint"), available_now)
+                         checkpoint or os.path.join(root, "_checkpoint"), available_now)
 
 
-def indicator_stream(spark: SparkSession, base_dir: str, root: str, available_now: bool = True):
+def indicator_stream(spark: SparkSession, base_dir: str, root: str, available_now: bool = True,
+                     checkpoint: str | None = None):
     catalog = tables.read_table(spark, base_dir, "indicator_series")
     source = st.stream_source(spark, base_dir, "indicator_obs", tables.INDICATOR_OBS)
     return st.run_stream(source, lambda b, i: st.merge_indicator_lines(spark, root, b, catalog),
-                         os.path.join(root, "_checkpoint"), available_now)
+                         checkpoint or os.path.join(root, "_checkpoint"), available_now)
 
 
-def ratio_stream(spark: SparkSession, base_dir: str, root: str, available_now: bool = True):
+def ratio_stream(spark: SparkSession, base_dir: str, root: str, available_now: bool = True,
+                 checkpoint: str | None = None):
     source = st.stream_source(spark, base_dir, "ratio_obs", tables.RATIO_OBS)
     return st.run_stream(source, lambda b, i: st.merge_ratio_batch(spark, root, b),
-                         os.path.join(root, "_checkpoint"), available_now)
+                         checkpoint or os.path.join(root, "_checkpoint"), available_now)
 
 
-def request_stream(spark: SparkSession, base_dir: str, root: str, available_now: bool = True):
+def request_stream(spark: SparkSession, base_dir: str, root: str, available_now: bool = True,
+                   checkpoint: str | None = None):
     entities = tables.read_table(spark, base_dir, "entities")
     source = st.stream_source(spark, base_dir, "forecast_requests", tables.FORECAST_REQUESTS)
     return st.run_stream(source, lambda b, i: st.merge_request_batch(spark, root, b, entities),
-                         os.path.join(root, "_checkpoint"), available_now)
+                         checkpoint or os.path.join(root, "_checkpoint"), available_now)
 
 
-def latest_price_stream_query(spark: SparkSession, base_dir: str, root: str, available_now: bool = True):
+def latest_price_stream_query(spark: SparkSession, base_dir: str, root: str, available_now: bool = True,
+                              checkpoint: str | None = None):
     source = st.stream_source(spark, base_dir, "quote_rows", tables.QUOTE_ROWS)
     return st.run_stream(source, lambda b, i: st.merge_latest_price_batch(spark, root, b),
-                         os.path.join(root, "_checkpoint"), available_now)
+                         checkpoint or os.path.join(root, "_checkpoint"), available_now)
 
 
 def activity_streams(spark: SparkSession, base_dir: str, root: str, available_now: bool = True):

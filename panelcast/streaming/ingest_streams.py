@@ -1,16 +1,20 @@
 """Incremental and streaming curation of landed rows.
 
-Batch merges (``merge_*_batch``) fold a batch of landed rows into keyed
-stores; the streaming jobs call the same merges from ``foreachBatch`` with a
-checkpointed file source, so a stream that stops and restarts neither loses
-nor duplicates rows: Spark replays an unfinished micro-batch, and replaying
-a merge changes nothing.
+Batch merges (``merge_*_batch``) reduce a batch of landed rows to one row per
+key and append them to Parquet tables; readers reduce what all batches left by
+the same rule. The rules (latest row per key, distinct rows) give one result for
+any order of batches and for batches appended twice, so the tables always equal
+one full rebuild. The streaming jobs call the same merges from ``foreachBatch``
+with a checkpointed file source: Spark replays an unfinished micro-batch, and
+the replay changes nothing. ``compact`` writes reduced tables to a new folder.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,26 +22,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from panelcast.operators import ingest
 from panelcast.operators.requests import VALIDATED_COLUMNS, validate_requests
-from panelcast.streaming.panel_refresh import refresh_panel
-from panelcast.streaming.store import BUCKET, KeyedStore, VersionedParts
+from panelcast.plans.session import write_table
 
-PRICE_STORE = T.StructType([
+PRICE_ROWS = T.StructType([
     T.StructField("symbol", T.StringType()), T.StructField("month", T.DateType()),
     T.StructField("date", T.DateType()),
     *[T.StructField(m, T.DoubleType()) for m in ingest.PRICE_MEASURES],
     T.StructField("loaded_at", T.TimestampNTZType()), T.StructField("line_no", T.IntegerType()),
 ])
-QUARANTINE_STORE = T.StructType([
+QUARANTINE_ROWS = T.StructType([
     T.StructField("source_file", T.StringType()), T.StructField("loaded_at", T.TimestampNTZType()),
     T.StructField("line_no", T.IntegerType()), T.StructField("symbol", T.StringType()),
     T.StructField("date_text", T.StringType()), T.StructField("reason", T.StringType()),
 ])
-INDICATOR_STORE = T.StructType([
-    T.StructField("series_code", T.StringType()), T.StructField("month", T.DateType()),
-    T.StructField("region_code", T.StringType()), T.StructField("indicator", T.StringType()),
-    T.StructField("value", T.DoubleType()), T.StructField("loaded_at", T.TimestampNTZType()),
-    T.StructField("date", T.DateType()), T.StructField("line_no", T.IntegerType()),
-])
 INDICATOR_CANDIDATES = T.StructType([
     T.StructField("series_code", T.StringType()), T.StructField("month", T.DateType()),
     T.StructField("source_file", T.StringType()), T.StructField("loaded_at", T.TimestampNTZType()),
@@ -45,30 +42,31 @@ INDICATOR_CANDIDATES = T.StructType([
     T.StructField("value", T.DoubleType()), T.StructField("date", T.DateType()),
     T.StructField("line_no", T.IntegerType()),
 ])
-DOWNLOAD_STATUS = T.StructType([
+STRICT_LINES = T.StructType([
     T.StructField("source_file", T.StringType()), T.StructField("loaded_at", T.TimestampNTZType()),
-    T.StructField("series_code", T.StringType()), T.StructField("parse_mode", T.StringType()),
-    T.StructField("lines", T.LongType()), T.StructField("bad_lines", T.LongType()),
+    T.StructField("line_no", T.IntegerType()), T.StructField("series_code", T.StringType()),
+    T.StructField("bad", T.BooleanType()),
 ])
-CHANGED_SERIES = T.StructType([T.StructField("series_code", T.StringType()), T.StructField("region_code", T.StringType())])
-RATIO_STORE = T.StructType([
+RATIO_ROWS = T.StructType([
     T.StructField("symbol", T.StringType()), T.StructField("metric", T.StringType()),
     T.StructField("date", T.DateType()), T.StructField("value", T.DoubleType()),
     T.StructField("loaded_at", T.TimestampNTZType()), T.StructField("row_no", T.IntegerType()),
 ])
-REQUEST_STORE = T.StructType([
+REQUEST_ROWS = T.StructType([
     T.StructField("request_id", T.LongType()), T.StructField("symbol", T.StringType()),
     T.StructField("target", T.StringType()), T.StructField("status", T.StringType()),
     T.StructField("step_months", T.IntegerType()), T.StructField("horizon", T.IntegerType()),
     T.StructField("models", T.ArrayType(T.StringType())),
     T.StructField("compare_symbols", T.ArrayType(T.StringType())),
 ])
-LATEST_PRICE_STORE = T.StructType([
+LATEST_PRICE_ROWS = T.StructType([
     T.StructField("symbol", T.StringType()), T.StructField("month", T.DateType()),
     T.StructField("date", T.DateType()), T.StructField("close", T.DoubleType()),
     T.StructField("adjusted_close", T.DoubleType()), T.StructField("loaded_at", T.TimestampNTZType()),
     T.StructField("line_no", T.IntegerType()),
 ])
+# Most landed files that one micro-batch reads.
+FILES_PER_BATCH = 1000
 ACTIVITY_LINES = T.StructType([
     T.StructField("kind", T.StringType()), T.StructField("source_file", T.StringType()),
     T.StructField("loaded_at", T.TimestampNTZType()), T.StructField("line_key", T.StringType()),
@@ -76,182 +74,150 @@ ACTIVITY_LINES = T.StructType([
 ])
 
 
-def _distinct(keys):
-    return lambda df: df.dropDuplicates(keys)
+def _distinct(*keys):
+    return lambda df: df.dropDuplicates(list(keys) or None)
 
 
-# -- prices ----------------------------------------------------------------------
+def _latest_indicator_lines(rows: DataFrame) -> DataFrame:
+    return ingest.latest_per_key(rows, ["series_code", "month", "source_file", "loaded_at"],
+                                 [F.col("date"), -F.col("line_no")], ["region_code", "indicator", "value", "date", "line_no"])
+
+
+def _latest_months(rows: DataFrame) -> DataFrame:
+    """Each symbol's row of its greatest month. The order (month, download time,
+    date, line) is the curated order with the month first, so a late download
+    of an older file never displaces a newer row."""
+    payload = ["date", "close", "adjusted_close", "loaded_at", "line_no"]
+    latest = ingest.latest_per_key(rows.withColumn("month_", F.col("month")), ["symbol"],
+                                   [F.col("month"), F.col("loaded_at"), F.col("date"), -F.col("line_no")], ["month_", *payload])
+    return latest.withColumnRenamed("month_", "month")
+
+
+# Every kept table: its columns, and the rule that reduces rows of any batches.
+TABLES: dict[str, tuple[T.StructType, Callable[[DataFrame], DataFrame]]] = {
+    "prices": (PRICE_ROWS, ingest.reduce_price_candidates),
+    "price_quarantine": (QUARANTINE_ROWS, _distinct("source_file", "loaded_at", "line_no")),
+    "indicator_candidates": (INDICATOR_CANDIDATES, _latest_indicator_lines),
+    "indicator_strict_lines": (STRICT_LINES, _distinct()),
+    "ratios": (RATIO_ROWS, ingest.reduce_ratio_candidates),
+    "requests": (REQUEST_ROWS, _distinct("request_id")),
+    "latest_prices": (LATEST_PRICE_ROWS, _latest_months),
+}
+
+
+def appended_rows(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """All rows appended to ``path`` so far; none before the first batch."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def append_batch(root: str, name: str, rows: DataFrame) -> None:
+    """Append a batch's rows, reduced by the rule of the table ``name``."""
+    schema, reduce = TABLES[name]
+    reduce(rows).select(*schema.fieldNames()).write.mode("append").parquet(os.path.join(root, name), compression="zstd")
+
 
-def price_stores(spark: SparkSession, root: str) -> tuple[KeyedStore, KeyedStore]:
-    prices = KeyedStore(spark, os.path.join(root, "prices"), PRICE_STORE, ["symbol"],
-                        lambda df: ingest.reduce_price_candidates(df).select(*PRICE_STORE.fieldNames()))
-    quarantine = KeyedStore(spark, os.path.join(root, "price_quarantine"), QUARANTINE_STORE,
-                            ["source_file"], _distinct(["source_file", "loaded_at", "line_no"]))
-    return prices, quarantine
+def current_rows(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The rows that the table ``name`` keeps of all batches."""
+    schema, reduce = TABLES[name]
+    return reduce(appended_rows(spark, os.path.join(root, name), schema)).select(*schema.fieldNames())
 
 
+def compact(spark: SparkSession, root: str, target: str, names: list[str]) -> None:
+    """Write the named tables, reduced, below the new folder ``target``. Merges
+    and streams go on there (a stream with the checkpoint it had); run it
+    between batches, once reading many batches takes long."""
+    for name in names:
+        write_table(current_rows(spark, root, name), os.path.join(target, name))
+
+
+# -- prices ----------------------------------------------------------------------
+
 def merge_price_batch(spark: SparkSession, root: str, quote_rows: DataFrame) -> None:
-    """Fold landed price rows into the curated price table and quarantine.
-    A newer download replaces an older one, never the reverse; a batch
-    merged twice changes nothing."""
-    prices, quarantine = price_stores(spark, root)
-    candidates = ingest.reduce_price_candidates(ingest.good_price_rows(quote_rows))
-    prices.merge(candidates)
-    quarantine.merge(ingest.price_quarantine(quote_rows))
+    """Merge landed price rows into the curated price table and quarantine.
+    A newer download replaces an older one, never the reverse."""
+    append_batch(root, "prices", ingest.good_price_rows(quote_rows))
+    append_batch(root, "price_quarantine", ingest.price_quarantine(quote_rows))
 
 
 def curated_price_table(spark: SparkSession, root: str) -> DataFrame:
-    return price_stores(spark, root)[0].read().select(*ingest.PRICE_COLUMNS)
+    return current_rows(spark, root, "prices").select(*ingest.PRICE_COLUMNS)
 
 
 def price_quarantine_table(spark: SparkSession, root: str) -> DataFrame:
-    return price_stores(spark, root)[1].read()
+    return current_rows(spark, root, "price_quarantine")
 
 
 # -- indicators --------------------------------------------------------------------------
 
-def indicator_stores(spark: SparkSession, root: str) -> tuple[KeyedStore, KeyedStore, KeyedStore]:
-    candidates = KeyedStore(
-        spark, os.path.join(root, "indicator_candidates"), INDICATOR_CANDIDATES, ["series_code"],
-        lambda df: ingest.latest_per_key(df, ["series_code", "month", "source_file", "loaded_at"],
-                                         [F.col("date"), -F.col("line_no")],
-                                         ["region_code", "indicator", "value", "date", "line_no"]))
-    status = KeyedStore(
-        spark, os.path.join(root, "indicator_downloads"), DOWNLOAD_STATUS, ["source_file"],
-        lambda df: df.groupBy("source_file", "loaded_at").agg(
-            F.first("series_code").alias("series_code"), F.first("parse_mode").alias("parse_mode"),
-            F.max("lines").alias("lines"), F.max("bad_lines").alias("bad_lines")))
-    lines = KeyedStore(
-        spark, os.path.join(root, "indicator_lines"),
-        T.StructType([T.StructField("source_file", T.StringType()),
-                      T.StructField("loaded_at", T.TimestampNTZType()),
-                      T.StructField("line_no", T.IntegerType()), T.StructField("bad", T.BooleanType())]),
-        ["source_file"], _distinct(["source_file", "loaded_at", "line_no"]))
-    return candidates, status, lines
-
-
-def pending_series(spark: SparkSession, root: str) -> VersionedParts:
-    """Series with new lines that no finished panel refresh has used yet: at
-    most one row per series of the catalog, in one part."""
-    return VersionedParts(spark, os.path.join(root, "indicator_pending"), CHANGED_SERIES, BUCKET)
-
-
 def merge_indicator_lines(spark: SparkSession, root: str, indicator_obs: DataFrame,
-                          indicator_series: DataFrame) -> DataFrame:
-    """Fold landed indicator lines into the candidate and download stores.
-
-    Lines of one download may arrive in different batches: every parsed row
-    is kept as a candidate of its download, and each download's line and
-    bad-line counts are kept beside it, so a strict download is dropped from
-    the curated view as soon as any of its bad lines has arrived. Returns
-    (series_code, region_code) of the series that got new lines since the last
-    finished ``refresh_indicator_panel``. They are noted before any line is
-    merged, so a replay after a stop still returns them.
+                          indicator_series: DataFrame) -> None:
+    """Merge landed indicator lines.
+
+    Lines of one download may arrive in different batches, so rows are kept as
+    candidates of their download, and strict downloads' lines are noted beside
+    them: the curated view leaves out a strict download as soon as one of its
+    bad lines has arrived. Those notes go first, so that a stop between the two
+    never shows rows of a download already known to be bad.
     """
-    candidates, status, lines = indicator_stores(spark, root)
     parsed = ingest.indicator_lines(indicator_obs, indicator_series)
-    changed = (parsed.join(lines.read(), ["source_file", "loaded_at", "line_no"], "left_anti")
-               .select("series_code", "region_code").distinct())
-    pending = pending_series(spark, root)
-    new = changed.subtract(pending.read())
-    if not new.isEmpty():
-        pending.replace([0], pending.read().unionByName(new).withColumn(BUCKET, F.lit(0)))
-    lines.merge(parsed.select("source_file", "loaded_at", "line_no", "bad"))
-    rows = (parsed.filter(F.col("parsed_date").isNotNull())
-            .select("series_code", ingest.month_end("parsed_date").alias("month"), "source_file",
-                    "loaded_at", "region_code", "indicator", F.col("parsed_value").alias("value"),
-                    F.col("parsed_date").alias("date"), "line_no"))
-    candidates.merge(rows)
-    downloads = parsed.select("source_file", "loaded_at", "series_code", "parse_mode").distinct()
-    all_lines = lines.read().join(downloads.select("source_file", "loaded_at"), ["source_file", "loaded_at"])
-    counts = all_lines.groupBy("source_file", "loaded_at").agg(
-        F.count_distinct("line_no").alias("lines"),
-        F.count_distinct(F.when(F.col("bad"), F.col("line_no"))).alias("bad_lines"))
-    status.merge(downloads.join(counts, ["source_file", "loaded_at"]))
-    return pending.read()
-
-
-def refresh_indicator_panel(spark: SparkSession, root: str, path: str) -> list[str]:
-    """Refresh the panel at ``path`` for every region with pending series. They
-    stop being pending only once the new panel is in place, so a refresh that
-    stops before is made up for by the next. Returns the refreshed regions."""
-    pending = pending_series(spark, root)
-    used = pending.read()
-    regions = refresh_panel(spark, path, curated_indicator_table(spark, root), used)
-    if regions:
-        pending.replace([0], pending.read().subtract(used).withColumn(BUCKET, F.lit(0)))
-    return regions
+    append_batch(root, "indicator_strict_lines", parsed.filter("parse_mode = 'strict'").select(*STRICT_LINES.fieldNames()))
+    append_batch(root, "indicator_candidates", parsed.filter("parsed_date IS NOT NULL").select(
+        "series_code", ingest.month_end("parsed_date").alias("month"), "source_file", "loaded_at", "region_code",
+        "indicator", F.col("parsed_value").alias("value"), F.col("parsed_date").alias("date"), "line_no"))
 
 
 def curated_indicator_table(spark: SparkSession, root: str) -> DataFrame:
     """Current curated indicators: candidates of accepted downloads, the
     latest download per (series_code, month), then later date, smaller line."""
-    candidates, status, _ = indicator_stores(spark, root)
-    rejected = status.read().filter((F.col("parse_mode") == "strict") & (F.col("bad_lines") > 0))
-    accepted = candidates.read().join(rejected.select("source_file", "loaded_at"),
-                                      ["source_file", "loaded_at"], "left_anti")
+    lines = appended_rows(spark, os.path.join(root, "indicator_strict_lines"), STRICT_LINES)
+    rejected = lines.filter("bad").select(F.col("source_file").alias("file"), F.col("loaded_at").alias("at")).distinct()
+    candidates = appended_rows(spark, os.path.join(root, "indicator_candidates"), INDICATOR_CANDIDATES)
+    accepted = candidates.join(rejected, (F.col("source_file") == F.col("file")) & F.col("loaded_at").eqNullSafe(F.col("at")), "left_anti")
     return ingest.reduce_indicator_candidates(accepted).select(*ingest.INDICATOR_COLUMNS)
 
 
 def rejected_indicator_table(spark: SparkSession, root: str) -> DataFrame:
-    _, status, _ = indicator_stores(spark, root)
-    return (status.read().filter((F.col("parse_mode") == "strict") & (F.col("bad_lines") > 0))
-            .select("source_file", "loaded_at", "series_code", "lines", "bad_lines"))
+    """Strict downloads with a bad line, and how many of their lines are bad."""
+    lines = appended_rows(spark, os.path.join(root, "indicator_strict_lines"), STRICT_LINES)
+    return (lines.groupBy("source_file", "loaded_at")
+            .agg(F.first("series_code").alias("series_code"), F.count_distinct("line_no").alias("lines"),
+                 F.count_distinct(F.when(F.col("bad"), F.col("line_no"))).alias("bad_lines"))
+            .filter("bad_lines > 0"))
 
 
 # -- ratios ------------------------------------------------------------------------------
 
-def ratio_store(spark: SparkSession, root: str) -> KeyedStore:
-    return KeyedStore(spark, os.path.join(root, "ratios"), RATIO_STORE, ["symbol"],
-                      lambda df: ingest.reduce_ratio_candidates(df).select(*RATIO_STORE.fieldNames()))
-
-
 def merge_ratio_batch(spark: SparkSession, root: str, ratio_obs: DataFrame) -> None:
-    ratio_store(spark, root).merge(ingest.reduce_ratio_candidates(ingest.parsed_ratio_rows(ratio_obs)))
+    append_batch(root, "ratios", ingest.parsed_ratio_rows(ratio_obs))
 
 
 def curated_ratio_table(spark: SparkSession, root: str) -> DataFrame:
-    return ratio_store(spark, root).read().select(*ingest.RATIO_COLUMNS)
+    return current_rows(spark, root, "ratios").select(*ingest.RATIO_COLUMNS)
 
 
 # -- requests ----------------------------------------------------------------------------
 
-def request_store(spark: SparkSession, root: str) -> KeyedStore:
-    return KeyedStore(spark, os.path.join(root, "requests"), REQUEST_STORE, ["request_id"],
-                      _distinct(["request_id"]))
-
-
 def merge_request_batch(spark: SparkSession, root: str, requests: DataFrame, entities: DataFrame) -> None:
-    request_store(spark, root).merge(validate_requests(requests, entities))
+    append_batch(root, "requests", validate_requests(requests, entities))
 
 
 def validated_request_table(spark: SparkSession, root: str) -> DataFrame:
-    return request_store(spark, root).read().select(*VALIDATED_COLUMNS)
+    return current_rows(spark, root, "requests").select(*VALIDATED_COLUMNS)
 
 
 # -- latest price per symbol ---------------------------------------------------------------
 
-def latest_price_store(spark: SparkSession, root: str) -> KeyedStore:
-    payload = ["date", "close", "adjusted_close", "loaded_at", "line_no"]
-    return KeyedStore(
-        spark, os.path.join(root, "latest_prices"), LATEST_PRICE_STORE, ["symbol"],
-        lambda df: ingest.latest_per_key(
-            df.withColumn("month_", F.col("month")), ["symbol"],
-            [F.col("month"), F.col("loaded_at"), F.col("date"), -F.col("line_no")],
-            ["month_", *payload]).withColumnRenamed("month_", "month"))
-
-
 def merge_latest_price_batch(spark: SparkSession, root: str, quote_rows: DataFrame) -> None:
-    """Keep each symbol's curated row of its greatest month. The order
-    (month, download time, date, line) is the curated order with the month
-    first, so a late download of an older file never displaces a newer row."""
-    good = ingest.good_price_rows(quote_rows).select(
-        "symbol", "month", "date", "close", "adjusted_close", "loaded_at", "line_no")
-    latest_price_store(spark, root).merge(good)
+    append_batch(root, "latest_prices", ingest.good_price_rows(quote_rows))
 
 
 def latest_price_table(spark: SparkSession, root: str) -> DataFrame:
-    return latest_price_store(spark, root).read().drop("line_no")
+    return current_rows(spark, root, "latest_prices").drop("line_no")
 
 
 # -- download activity ----------------------------------------------------------------------
@@ -286,16 +252,14 @@ def activity_lines(kind: str, rows: DataFrame) -> DataFrame:
 # -- stream runner --------------------------------------------------------------------------------
 
 def stream_source(spark: SparkSession, base_dir: str, name: str, schema: T.StructType,
-                  max_files: int | None = None) -> DataFrame:
-    """A file stream over a landed table folder (or a single landed file)."""
+                  max_files: int = FILES_PER_BATCH) -> DataFrame:
+    """A file stream over a landed table folder (or a single landed file). A
+    backlog is read in batches of ``max_files`` files."""
     path = os.path.join(base_dir, f"{name}.parquet")
     if not os.path.isdir(path):
         # A single file: a one-file glob keeps the stream's base path a folder.
         path = path[:-1] + "[" + path[-1] + "]"
-    reader = spark.readStream.schema(schema)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(path)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(path)
 
 
 def run_stream(source: DataFrame, handle, checkpoint: str, available_now: bool = True,

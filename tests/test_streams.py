@@ -12,8 +12,7 @@ from panelcast.operators import ingest
 from panelcast.plans import stream_jobs
 from panelcast.sources import tables
 from panelcast.streaming import ingest_streams as st
-from panelcast.streaming.panel_refresh import read_panel
-from panelcast.streaming.store import VersionedParts
+from panelcast.streaming.panel_refresh import read_panel, refresh_panel
 
 
 def ts(s):
@@ -96,24 +95,57 @@ def test_replay_after_a_stop_refreshes_the_panel(spark, monkeypatch):
     def stop(*_):
         raise RuntimeError("stopped for the test")
 
+    def refresh():
+        return refresh_panel(spark, panel, st.curated_indicator_table(spark, root))
+
     st.merge_indicator_lines(spark, root, batch("RS", "2024-02-01 00:00:00", "1.0"), catalog)
-    assert st.refresh_indicator_panel(spark, root, panel) == ["R", "S"]
+    assert refresh() == ["R", "S"]
     newer = batch("R", "2024-03-01 00:00:00", "2.0")
     # Once between the merges of one batch, once between the merges and the panel.
     with monkeypatch.context() as m:
         m.setattr(st.ingest, "month_end", stop)
         with pytest.raises(RuntimeError):
             st.merge_indicator_lines(spark, root, newer, catalog)
+    assert refresh() == []
     st.merge_indicator_lines(spark, root, newer, catalog)
     with monkeypatch.context() as m:
-        m.setattr(VersionedParts, "_switch", stop)
+        m.setattr("panelcast.streaming.panel_refresh.indicator_panel", stop)
         with pytest.raises(RuntimeError):
-            st.refresh_indicator_panel(spark, root, panel)
+            refresh()
     assert values() == {"R": 1.0, "S": 1.0}
-    changed = st.merge_indicator_lines(spark, root, newer, catalog)
-    assert [r.region_code for r in changed.collect()] == ["R"]
-    assert st.refresh_indicator_panel(spark, root, panel) == ["R"] and values() == {"R": 2.0, "S": 1.0}
-    assert st.refresh_indicator_panel(spark, root, panel) == []
+    st.merge_indicator_lines(spark, root, newer, catalog)
+    assert refresh() == ["R"] and values() == {"R": 2.0, "S": 1.0}
+    assert refresh() == []
+
+
+def test_region_without_series_leaves_the_panel(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="panel-"), "panel")
+    curated = spark.sql("""SELECT concat(r, '_cpi_value') series_code, r region_code, 'cpi_value' indicator, last_day(m) month, 1.0D value
+        FROM (SELECT explode(array('A', 'B c')) r) CROSS JOIN (SELECT explode(sequence(date'2020-01-01', date'2020-04-01', interval 1 month)) m)""")
+    assert refresh_panel(spark, path, curated) == ["A", "B c"]
+    assert {r.region_code for r in read_panel(spark, path).collect()} == {"A", "B c"}
+    files = set(os.listdir(path))
+    assert refresh_panel(spark, path, curated.filter("region_code = 'A'")) == ["B c"]
+    assert {r.region_code for r in read_panel(spark, path).collect()} == {"A"} and files < set(os.listdir(path))
+    assert refresh_panel(spark, path, curated.filter("region_code = 'A'")) == []
+    assert refresh_panel(spark, path, curated) == ["B c"] and read_panel(spark, path).count() == 8
+
+
+def test_merging_goes_on_in_a_compacted_folder(spark):
+    root = tempfile.mkdtemp(prefix="state-")
+    target = os.path.join(tempfile.mkdtemp(prefix="state-"), "compacted")
+    batches = [price_rows("AAA_monthly_stock_data.csv", f"2024-0{m}-01 10:00:00", [(2, "2023-12-31", float(m), 1.0), (3, "bad", 1.0, 1.0)])
+               for m in (2, 1, 3)]
+    first, second, third = [spark.createDataFrame(b, tables.QUOTE_ROWS) for b in batches]
+    for batch in (first, second, first):
+        st.merge_price_batch(spark, root, batch)
+    st.compact(spark, root, target, ["prices", "price_quarantine"])
+    assert spark.read.parquet(os.path.join(target, "prices")).count() == 1
+    assert frame(st.curated_price_table(spark, target)).equals(frame(st.curated_price_table(spark, root)))
+    for batch in (second, third):
+        st.merge_price_batch(spark, target, batch)
+    assert frame(st.curated_price_table(spark, target)).equals(frame(ingest.price_history(first.union(second).union(third))))
+    assert st.price_quarantine_table(spark, target).count() == 3
 
 
 def test_replayed_batch_changes_nothing(spark, sf0001):
