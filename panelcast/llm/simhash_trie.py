@@ -1,21 +1,18 @@
 """Near copies by SimHash: documents whose 64-bit fingerprints differ in few
 bits are linked, and each document gets the smallest id of its linked group.
 
-Distinct fingerprints are joined with themselves through binary tries. By the
-pigeonhole principle two fingerprints within ``max_bits`` agree on at least
-two of ``max_bits + 2`` bit blocks, so every pair of blocks is a join key and
-each key's fingerprints form one small trie. Pairs of trie nodes are walked
-together, adding up the differing bits and stopping beyond ``max_bits``. Only
-a spanning set of links leaves a trie, so a large group of near copies costs
-rows in proportion to its members, not to its pairs.
+Distinct fingerprints are joined with themselves through binary tries. Of
+``max_bits + 1`` bit blocks, two fingerprints within ``max_bits`` agree on at
+least one, so every block is a join key and each key's fingerprints form one
+trie. Pairs of trie nodes are walked together, counting the bits in which their
+prefixes differ, and dropped beyond ``max_bits``. Only a spanning set of links
+leaves a trie, so a large group of near copies costs rows in proportion to its
+members, not to its pairs.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
-
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -26,8 +23,10 @@ from panelcast.llm.text_blocks import text_batches
 from panelcast.plans.session import materialize
 
 SEED = 42
-# Two trie nodes with at most this many pairs of prints are compared directly.
-LEAF_PAIRS = 64
+# Trie nodes with at most this many prints are leaves.
+LEAF_PRINTS = 16
+# Tries are walked together until they hold this many fingerprints.
+PRINTS_AT_ONCE = 1 << 16
 
 
 def simhash(text: bytes, shingle_words: int) -> int:
@@ -63,8 +62,7 @@ def fingerprints(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 
 def _block_masks(blocks: int) -> list[int]:
     edges = [round(64 * i / blocks) for i in range(blocks + 1)]
-    single = [((1 << (b - a)) - 1) << a for a, b in zip(edges, edges[1:])]
-    return [a | b for a, b in combinations(single, 2)]
+    return [((1 << (b - a)) - 1) << a for a, b in zip(edges, edges[1:])]
 
 
 class _Groups:
@@ -96,59 +94,81 @@ class _Groups:
             p = self.parent = q
 
 
-def trie_links(prints: np.ndarray, max_bits: int, pairs_at_once: int = 1 << 13) -> np.ndarray:
-    """Group label of each of the distinct, sorted ``prints`` (uint64), where
-    two prints within ``max_bits`` differing bits share a group.
+def trie_links(prints: np.ndarray, max_bits: int, starts: np.ndarray | None = None, pairs_at_once: int = 1 << 15) -> np.ndarray:
+    """Group label of each of the ``prints`` (uint64), where two prints of one
+    trie within ``max_bits`` differing bits share a group.
 
-    A trie node is a range of the sorted prints with a common prefix. Node
-    pairs are taken from a stack; each step looks at one more bit, adds one to
-    the pair's difference where the two nodes' bits differ, and drops the pair
-    beyond the budget or once both nodes lie in one group already. Two nodes of
-    a few prints are leaves: their prints' differing bits are counted at once.
+    ``starts`` are the positions where tries begin (without them, all prints are
+    one); the prints of a trie are distinct and sorted. A trie node is a range
+    of prints with a common prefix. Node pairs are taken from a stack: each is
+    dropped if the prefixes differ in more than ``max_bits`` bits or both nodes
+    lie in one group already, and otherwise split at the first bit in which either
+    node's prints differ, down to leaves of a few prints that are compared at once.
     """
     n = len(prints)
     groups = _Groups(n)
-    # A pair: node a = [a0, a1), node b = [b0, b1), next bit, difference so far.
-    stack = [np.array([[0, n, 0, n, 63, 0]], dtype=np.int64)]
+    starts = np.zeros(1, dtype=np.int64) if starts is None else starts
+    ends = np.append(starts[1:], n)
+    # A pair: node a = [a0, a1), node b = [b0, b1).
+    stack = [np.stack([starts, ends, starts, ends], axis=1)]
+    same = changes = None
     while stack:
         todo = stack.pop()
         if len(todo) > pairs_at_once:
             stack.append(todo[pairs_at_once:])
             todo = todo[:pairs_at_once]
-        same = groups.labels()
-        # Ranges wholly inside one group: its label changes nowhere between their ends.
-        changes = np.concatenate([[0], np.cumsum(same[1:] != same[:-1])])
-        one = (changes[todo[:, 1] - 1] == changes[todo[:, 0]]) & (changes[todo[:, 3] - 1] == changes[todo[:, 2]]) \
-            & (same[todo[:, 0]] == same[todo[:, 2]])
-        todo = todo[~one]
-        counts = (todo[:, 1] - todo[:, 0]) * (todo[:, 3] - todo[:, 2])
-        leaf = counts <= LEAF_PAIRS
+        if same is None:
+            same = groups.labels()
+            # Ranges wholly inside one group: its label changes nowhere between their ends.
+            changes = np.concatenate([[0], np.cumsum(same[1:] != same[:-1])])
+        a0, a1, b0, b1 = todo.T
+        below = _below_prefix((prints[a0] ^ prints[a1 - 1]) | (prints[b0] ^ prints[b1 - 1]))
+        near = np.bitwise_count((prints[a0] ^ prints[b0]) & ~below) <= max_bits
+        one = (same[a0] == same[b0]) & (changes[a1 - 1] == changes[a0]) & (changes[b1 - 1] == changes[b0])
+        todo, below = todo[near & ~one], below[near & ~one]
+        leaf = np.maximum(todo[:, 1] - todo[:, 0], todo[:, 3] - todo[:, 2]) <= LEAF_PRINTS
         if leaf.any():
-            x, y = _members(todo[leaf], counts[leaf])
-            near = np.bitwise_count(prints[x] ^ prints[y]) <= max_bits
-            groups.link(same[x[near]], same[y[near]])
-            todo = todo[~leaf]
+            x, y = near_members(prints, todo[leaf], max_bits)
+            if len(x):
+                groups.link(same[x], same[y])
+                same = None
+            todo, below = todo[~leaf], below[~leaf]
         if not len(todo):
             continue
-        a0, a1, b0, b1, bit, diff = todo.T
+        a0, a1, b0, b1 = todo.T
+        bit = below ^ (below >> np.uint64(1))
         split_a, split_b = _splits(prints, a0, a1, bit), _splits(prints, b0, b1, bit)
-        own = (a0 == b0) & (a1 == b1)
-        parts = [(a0, split_a, b0, split_b, diff), (split_a, a1, split_b, b1, diff),
-                 (a0, split_a, split_b, b1, diff + 1), (split_a, np.where(own, split_a, a1), b0, split_b, diff + 1)]
-        made = [np.stack([p0, p1, q0, q1, bit - 1, d], axis=1)[(p0 < p1) & (q0 < q1) & (d <= max_bits)]
-                for p0, p1, q0, q1, d in parts]
-        made = [m for m in made if len(m)]
-        if made:
-            stack.append(np.concatenate(made))
+        # A node beside itself has its two halves beside each other once only.
+        last_a = np.where(a0 == b0, split_a, a1)
+        parts = [(a0, split_a, b0, split_b), (split_a, a1, split_b, b1), (a0, split_a, split_b, b1), (split_a, last_a, b0, split_b)]
+        made = np.concatenate([np.stack(p, axis=1) for p in parts])
+        stack.append(made[(made[:, 0] < made[:, 1]) & (made[:, 2] < made[:, 3])])
     return groups.labels()
 
 
-def _members(pairs: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of every print of node a beside every print of node b."""
-    row = np.repeat(np.arange(len(pairs)), counts)
-    nth = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
-    width = (pairs[:, 3] - pairs[:, 2])[row]
-    return pairs[row, 0] + nth // width, pairs[row, 2] + nth % width
+def near_members(prints: np.ndarray, leaves: np.ndarray, max_bits: int, leaves_at_once: int = 1 << 9) -> tuple[np.ndarray, np.ndarray]:
+    """Positions x < y of prints within ``max_bits``, x in node a and y in node b
+    of one of the pairs ``leaves``."""
+    found = [(np.zeros(0, dtype=np.int64),) * 2]
+    width = np.arange(min(LEAF_PRINTS, len(prints)))
+    for i in range(0, len(leaves), leaves_at_once):
+        a0, a1, b0, b1 = leaves[i:i + leaves_at_once].T
+        # Every node is read at full width; what lies beyond its end is sorted out among the few hits.
+        a = prints.take(a0[:, None] + width, mode="clip")
+        b = prints.take(b0[:, None] + width, mode="clip")
+        near = np.bitwise_count(a[:, :, None] ^ b[:, None, :]) <= max_bits
+        pair, m, n = np.unravel_index(np.flatnonzero(near), near.shape)
+        x, y = a0[pair] + m, b0[pair] + n
+        inside = (x < a1[pair]) & (y < b1[pair]) & (x < y)
+        found.append((x[inside], y[inside]))
+    return tuple(np.concatenate(part) for part in zip(*found))
+
+
+def _below_prefix(differing: np.ndarray) -> np.ndarray:
+    """Ones from the highest set bit of each number downwards."""
+    for shift in (1, 2, 4, 8, 16, 32):
+        differing = differing | (differing >> np.uint64(shift))
+    return differing
 
 
 def _splits(prints: np.ndarray, lo: np.ndarray, hi: np.ndarray, bit: np.ndarray) -> np.ndarray:
@@ -159,62 +179,65 @@ def _splits(prints: np.ndarray, lo: np.ndarray, hi: np.ndarray, bit: np.ndarray)
         if not open_.any():
             return lo
         mid = (lo + hi) // 2
-        one = ((prints[np.minimum(mid, len(prints) - 1)] >> bit.astype(np.uint64)) & np.uint64(1)).astype(bool)
+        one = (prints[np.minimum(mid, len(prints) - 1)] & bit) != 0
         hi = np.where(open_ & one, mid, hi)
         lo = np.where(open_ & ~one, mid + 1, lo)
 
 
-def fingerprint_links(nodes: DataFrame, max_bits: int, block_rows: int = 20_000) -> DataFrame:
-    """Links (src, dst) that connect every two rows of ``nodes`` (node,
-    fingerprint; fingerprints distinct) within ``max_bits`` differing bits.
+def _linked(rows: pa.Table, max_bits: int) -> pa.RecordBatch:
+    """Links within the whole tries of ``rows`` (trie, a, b, fingerprint)."""
+    prints = rows["fingerprint"].to_numpy().view(np.uint64)
+    trie = np.concatenate([[0], np.cumsum(_new_trie(rows))])
+    order = np.lexsort((prints, trie))
+    prints = prints[order]
+    label = trie_links(prints, max_bits, np.unique(trie, return_index=True)[1])
+    linked = label != np.arange(len(label))
+    return pa.RecordBatch.from_arrays([pa.array(prints[linked].view(np.int64)), pa.array(prints[label[linked]].view(np.int64))], ["src", "dst"])
+
+
+def _new_trie(rows: pa.Table) -> np.ndarray:
+    """Whether each row but the first is of another trie than the row before."""
+    columns = [rows[name].to_numpy() for name in ("mask", "key", "a", "b")]
+    return np.any([c[1:] != c[:-1] for c in columns], axis=0)
+
+
+def fingerprint_links(prints: DataFrame, max_bits: int, block_rows: int = 1 << 19) -> DataFrame:
+    """Links (src, dst: fingerprints) that connect every two of the distinct
+    ``prints`` (fingerprint long) within ``max_bits`` differing bits.
 
     A join key with over ``block_rows`` fingerprints is cut into blocks, and
     each pair of its blocks is one trie, so no task holds a hot key whole.
     """
-    masks = _block_masks(max_bits + 2)
-    keyed = nodes.select("node", "fingerprint", F.posexplode(F.array(*[
+    masks = _block_masks(max_bits + 1)
+    keyed = prints.select("fingerprint", F.posexplode(F.array(*[
         F.col("fingerprint").bitwiseAND(F.lit(m - (1 << 64) if m >> 63 else m)) for m in masks])).alias("mask", "key"))
-    blocks = (keyed.groupBy("mask", "key").count().filter("count > 1")
-              .withColumn("blocks", F.ceil(F.col("count") / block_rows).cast("int")).drop("count"))
-    keyed = keyed.join(blocks, ["mask", "key"])
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    hot = (keyed.groupBy("mask", "key").count().filter(F.col("count") > block_rows)
+           .select("mask", "key", F.ceil(F.col("count") / block_rows).cast("int").alias("blocks")))
+    keyed = keyed.join(hot, ["mask", "key"], "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    own = F.pmod(F.xxhash64("fingerprint"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     keyed = (keyed.withColumn("own", own).withColumn("other", other)
-             .select("mask", "key", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"), "node", "fingerprint"))
-
-    def link(pdf: pd.DataFrame) -> pd.DataFrame:
-        prints = pdf["fingerprint"].to_numpy().view(np.uint64)
-        order = np.argsort(prints, kind="stable")
-        node = pdf["node"].to_numpy()[order]
-        label = trie_links(prints[order], max_bits)
-        linked = label != np.arange(len(label))
-        return pd.DataFrame({"src": node[linked], "dst": node[label[linked]]})
+             .select("mask", "key", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"), "fingerprint"))
 
     def run(batches):
-        held = None
+        held, least = [], PRINTS_AT_ONCE
         for batch in batches:
-            pdf = batch.to_pandas() if hasattr(batch, "to_pandas") else batch
-            held = pdf if held is None else pd.concat([held, pdf], ignore_index=True)
-            keys = held[["mask", "key", "a", "b"]].to_numpy()
-            cut = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
-            if not len(cut):
+            held.append(batch)
+            if sum(b.num_rows for b in held) < least:
                 continue
-            for lo, hi in zip([0, *cut[:-1]], cut):
-                if hi - lo > 1:
-                    yield link(held.iloc[lo:hi])
-            held = held.iloc[cut[-1]:]
-        if held is not None and len(held) > 1:
-            yield link(held)
+            rows = pa.Table.from_batches(held).combine_chunks()
+            ends = np.flatnonzero(_new_trie(rows)) + 1
+            if len(ends):
+                yield _linked(rows.slice(0, ends[-1]), max_bits)
+                rows = rows.slice(ends[-1])
+            held, least = rows.to_batches(), max(PRINTS_AT_ONCE, 2 * rows.num_rows)
+        if held:
+            yield _linked(pa.Table.from_batches(held), max_bits)
 
     # An explicit number of partitions keeps small but slow tries in many tasks.
-    tasks = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = keyed.repartition(tasks, "mask", "key", "a", "b").sortWithinPartitions("mask", "key", "a", "b")
-
-    def arrow(batches):
-        for out in run(batches):
-            yield pa.RecordBatch.from_pandas(out.astype("int64"), preserve_index=False)
-
-    return spread.mapInArrow(arrow, "src long, dst long").distinct()
+    return spread.mapInArrow(run, "src long, dst long").distinct()
 
 
 def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -223,14 +246,16 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
 
     ``fingerprint`` is 16 hex digits; ``component_id`` is the smallest id that
     links of at most ``max_bits`` differing bits reach. Repeated rows give
-    repeated results; a null id takes no part in naming a group and gets the
-    group's id (null if the group has no other); an empty table gives no rows.
+    repeated results; a row with a null id links others like any row, but takes no
+    part in naming a group and gets the group's id (null if it has no other); an
+    empty table gives no rows.
     """
     prints = materialize(fingerprints(docs, id_column, text_column, shingle_words), "simhash")
-    nodes = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "simhash_nodes")
-    named = nodes.filter("node IS NOT NULL")
-    links = materialize(fingerprint_links(named, max_bits), "simhash_links")
-    groups = connected_components(links)
-    labels = nodes.join(groups, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
+    lowest = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("lowest")), "simhash_prints")
+    links = materialize(fingerprint_links(lowest.select("fingerprint"), max_bits), "simhash_links")
+    linked = connected_components(links).withColumnRenamed("node", "fingerprint")
+    names = linked.join(lowest, "fingerprint").groupBy("component").agg(F.min("lowest").alias("component_id"))
+    labels = lowest.join(linked.join(names, "component"), "fingerprint", "left").select(
+        "fingerprint", F.when(F.col("component").isNull(), F.col("lowest")).otherwise(F.col("component_id")).alias("component_id"))
     return prints.join(labels, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")

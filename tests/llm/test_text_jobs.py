@@ -228,6 +228,44 @@ def test_trie_join_equals_all_pairs():
     while not np.array_equal(label, new := np.where(near, label[None], len(prints)).min(axis=1)):
         label = new
     assert np.array_equal(label, simhash_trie.trie_links(prints, 4, pairs_at_once=50))
+    # Two tries side by side: no link leads from one to the other.
+    both = simhash_trie.trie_links(np.concatenate([prints, prints]), 4, np.array([0, len(prints)]))
+    assert np.array_equal(both, np.concatenate([label, label + len(prints)]))
+
+
+def test_trie_join_prunes_most_pairs(monkeypatch):
+    prints = np.unique(np.random.default_rng(2).integers(0, 2**64, 20_000, dtype=np.uint64))
+    compared, compare = [], simhash_trie.near_members
+
+    def counted(all_prints, leaves, max_bits):
+        compared.append(int(((leaves[:, 1] - leaves[:, 0]) * (leaves[:, 3] - leaves[:, 2])).sum()))
+        return compare(all_prints, leaves, max_bits)
+
+    monkeypatch.setattr(simhash_trie, "near_members", counted)
+    simhash_trie.trie_links(prints, 4)
+    assert 0 < sum(compared) < len(prints) ** 2 / 2 / 2
+
+
+def test_rows_without_id_link_others(spark, monkeypatch):
+    # Made-up fingerprints: 0 and 255 are linked only through 15, whose row has no id.
+    found = spark.createDataFrame([(4, 0), (None, 15), (7, 255), (9, -1), (None, 1 << 40), (5, 255)], "doc_id long, fingerprint long")
+    monkeypatch.setattr(simhash_trie, "fingerprints", lambda *_: found)
+    rows = [(r.doc_id, int(r.fingerprint, 16), r.component_id) for r in simhash_trie.near_copies(found).collect()]
+    assert set(rows) == {(4, 0, 4), (None, 15, 4), (7, 255, 4), (5, 255, 4), (9, 2**64 - 1, 9), (None, 1 << 40, 4)}
+
+
+@pytest.mark.parametrize("block_rows", [3, 1000])
+def test_hot_join_keys_lose_no_link(spark, block_rows):
+    # Made-up fingerprints that agree in their upper bits.
+    prints = np.unique(np.random.default_rng(3).integers(0, 2**14, 60))
+    table = spark.createDataFrame([(int(p),) for p in prints], "fingerprint long")
+    links = [tuple(r) for r in simhash_trie.fingerprint_links(table, 2, block_rows).collect()]
+    group = {int(p): int(p) for p in prints}
+    for _ in prints:
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
+    label = simhash_trie.trie_links(prints.astype(np.uint64), 2)
+    assert group == {int(p): int(prints[label[i]]) for i, p in enumerate(prints)}
 
 
 @pytest.mark.parametrize("width", [3, 20])
