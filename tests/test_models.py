@@ -265,3 +265,12 @@ def test_one_failing_fit_leaves_the_other_series(spark, monkeypatch):
     assert {r.symbol for r in additive.additive_forecast(rows, ["symbol"], ["x"]).collect()} == {"A"}
     found = sarimax.order_search(rows.drop("is_future"), ["symbol"], ["x"], 4).toPandas()
     assert set(found[found.symbol == "BB"].status) == {"failed"} and found[found.best].symbol.tolist() == ["A"]
+
+
+def test_sarimax_fits_series_shorter_than_a_season():
+    rng = np.random.default_rng(4)
+    for n in range(2, 20):
+        found = sarimax.fit_orders(np.cumsum(rng.normal(size=n)), rng.normal(size=(n, 4)), sarimax.candidate_grid(12))
+        assert len(found) == 64
+        assert {r["status"] for r in found} <= {"ok", "failed"}
+        assert n < 9 or any(r["status"] == "ok" for r in found)
