@@ -159,6 +159,7 @@ def test_packing(docs, rows):
         own = pieces[pieces.doc_id == doc_id].sort_values("piece")
         assert own.length.sum() * 4 == len(ids) and (len(own) == 1 or (own.length.iloc[1:] == 256).all())
         assert [zlib.crc32(ids[4 * s:4 * (s + n)]) for s, n in zip(own.start, own.length)] == own.ids_crc32.tolist()
+        assert np.concatenate(own.ids.tolist()).astype("<u4").tobytes() == ids
 
 
 def test_merge_ranks_give_the_tokenizers_ids():
