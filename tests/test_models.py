@@ -274,3 +274,13 @@ def test_sarimax_fits_series_shorter_than_a_season():
         assert len(found) == 64
         assert {r["status"] for r in found} <= {"ok", "failed"}
         assert n < 9 or any(r["status"] == "ok" for r in found)
+
+
+def test_additive_fit_reaches_its_optimum_in_few_solves(monkeypatch):
+    rng = np.random.default_rng(8)
+    days = 30.4375 * np.arange(300)
+    y = np.cumsum(rng.normal(size=300)) + np.maximum(np.arange(300) - 120, 0) * 0.3
+    solves, solve = [], np.linalg.solve
+    monkeypatch.setattr(np.linalg, "solve", lambda *a: solves.append(1) or solve(*a))
+    fit = additive.fit_additive(days, y, rng.normal(size=(300, 3)))
+    assert fit.converged and len(solves) < 300
