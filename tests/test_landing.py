@@ -5,6 +5,8 @@ import os
 import tempfile
 import zipfile
 
+from panelcast.plans import session
+from panelcast.sources.tables import Tables
 from panelcast.operators import ingest
 from panelcast.sources import landing
 from panelcast.sources.tables import SCHEMAS
@@ -98,3 +100,10 @@ def test_workbooks_first_sheet_only(spark):
     curated = ingest.ratio_history(landed).orderBy("date").collect()
     assert [(r.symbol, r.metric, r.date, r.value) for r in curated] == [
         ("GS", "pe", dt.date(2024, 3, 31), 12.5), ("GS", "pe", dt.date(2024, 6, 30), 13.0)]
+
+
+def test_landed_rows_are_dealt_by_their_size(spark, sf0001, monkeypatch):
+    rows = Tables(spark, sf0001).quote_rows
+    few = session.spread_by_key(rows, ["source_file"]).rdd.getNumPartitions()
+    monkeypatch.setattr(session, "BYTES_PER_TASK", session.estimated_bytes(rows) // (3 * few))
+    assert session.spread_by_key(rows, ["source_file"]).rdd.getNumPartitions() >= 3 * few
