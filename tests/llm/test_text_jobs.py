@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from panelcast.llm import (byte_pairs, line_cleaning, main_text, page_blocks, passage_quality, phrase_fingerprints, private_spans,
-                           repeated_passages, sequence_packing, shard_balance, simhash_trie)
+                           repeated_passages, sequence_packing, shard_balance, simhash_trie, text_blocks)
 from panelcast.llm.sample_pages import PageMaker
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -369,3 +369,14 @@ def test_one_row_stays_of_near_copies_with_repeated_and_null_ids(spark):
     kept = corpus_pipeline.keep_one_of_near_copies(spark, docs, "")
     assert kept.columns == docs.columns
     assert collections.Counter(map(tuple, kept.collect())) == collections.Counter([(1, a), (None, b), (4, c), (4, d), (3, e)])
+
+
+def test_words_that_begin_passages_share_first_letters():
+    """A node's branches are searched in turn, so the root must have few."""
+    passages = {f"first{i} second{i} third".encode(): (0, 3 * i) for i in range(1000)}
+    finder = repeated_passages.PassageFinder(passages)
+    words = text_blocks.words_of([b"x first7 second7 third first8 second9 third"])
+    letters = finder.spelled(words.hash)
+    assert finder.repeated(1, letters).tolist() == [False, True, True, True, False, False, False]
+    begin = finder.spelled(text_blocks.words_of([b"first%d" % i for i in range(1000)]).hash)
+    assert len(set(begin[:, 0].tolist())) < 40
