@@ -4,6 +4,7 @@ import datetime as dt
 
 import numpy as np
 
+from panelcast.functions import columns
 from panelcast.operators.calendar import interpolate_monthly, quarterly_means
 from panelcast.operators.profile import value_histograms, kernel_density_curves, gaussian_kde_grid
 
@@ -67,3 +68,11 @@ def test_kde_matches_brute_force():
     brute = [np.mean(np.exp(-0.5 * ((xi - v) / h) ** 2)) / (h * np.sqrt(2 * np.pi)) for xi in x]
     assert np.allclose(dens, brute) and x[0] == 1.0 and x[-1] == 7.0
     assert np.allclose(scaled, dens * 5 * 6.0 / 30)
+
+
+def test_dates_are_cast_without_a_format(spark):
+    """Matching each landed date to a format takes most of the time of reading it."""
+    texts = {" 2020-02-29 ": "2020-02-29", "2021-02-29": None, "2021-13-01": None, "2021-1-01": None, "2021-01-31x": None, "": None, None: None}
+    found = spark.createDataFrame([(t,) for t in texts], "d string").select("d", columns.parse_date_text("d").alias("date"))
+    assert {r.d: r.date and str(r.date) for r in found.collect()} == texts
+    assert "gettimestamp" not in found._jdf.queryExecution().toString()
