@@ -22,6 +22,13 @@ def test_forest_ranks_planted_feature_first():
     assert np.isclose(imp.sum(), 1.0) and (imp >= 0).all() and (imp <= 1).all()
 
 
+def test_forest_splits_by_the_first_of_equally_good_features():
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=120)
+    importance = forest.forest_importance(np.column_stack([x, -x, np.exp(x)]), 3 + np.sin(3 * x) + 0.1 * rng.normal(size=120))
+    assert importance == pytest.approx([1.0, 0.0, 0.0], abs=1e-6)
+
+
 def test_forest_constant_target_gives_zero_importance():
     X = np.random.default_rng(1).normal(size=(50, 3))
     assert (forest.forest_importance(X, np.ones(50)) == 0).all()
