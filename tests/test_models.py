@@ -291,3 +291,22 @@ def test_additive_fit_reaches_its_optimum_in_few_solves(monkeypatch):
     monkeypatch.setattr(np.linalg, "solve", lambda *a: solves.append(1) or solve(*a))
     fit = additive.fit_additive(days, y, rng.normal(size=(300, 3)))
     assert fit.converged and len(solves) < 300
+
+
+def test_additive_fit_of_few_rows_ends(monkeypatch):
+    """More coefficients than rows: the fit is all but exact, and still ends soon."""
+    solve, solves = np.linalg.solve, []
+
+    def counted(a, b):
+        solves.append(a.shape)
+        assert len(solves) < 300
+        return solve(a, b)
+
+    monkeypatch.setattr(np.linalg, "solve", counted)
+    rng = np.random.default_rng(5)
+    for n in range(9, 19):
+        solves.clear()
+        days = additive._days(pd.date_range("2019-03-31", periods=n, freq="QE"))
+        y, x = 3 + np.cumsum(rng.normal(size=n)) / 5, rng.normal(size=(n, 8))
+        fit = additive.fit_additive(days, y, x)
+        assert fit.converged and fit.predict(days, x)[0] == pytest.approx(y, abs=1e-2)
