@@ -26,6 +26,7 @@ def listed_lately(spark, sf0001, tmp_path_factory):
     model_jobs.sarimax_order_search,
     model_jobs.price_forecast_sarimax,
     model_jobs.forecast_interval_coverage,
+    model_jobs.forecast_original_scale,
 ], ids=lambda job: job.__name__)
 def test_short_price_series(spark, listed_lately, job):
     symbol, folder = listed_lately
