@@ -310,3 +310,7 @@ def test_additive_fit_of_few_rows_ends(monkeypatch):
         y, x = 3 + np.cumsum(rng.normal(size=n)) / 5, rng.normal(size=(n, 8))
         fit = additive.fit_additive(days, y, x)
         assert fit.converged and fit.predict(days, x)[0] == pytest.approx(y, abs=1e-2)
+    for n in range(28, 40):
+        solves.clear()
+        days = additive._days(pd.date_range("2019-03-31", periods=n, freq="ME"))
+        assert additive.fit_additive(days, 5 + np.cumsum(rng.normal(size=n)) / 5, rng.normal(size=(n, 8))).converged
